@@ -123,3 +123,24 @@ def failed_conversions(prepared: DataFrame, tables: dict[str, list[ColumnSpec]])
     return (joined.withColumn("reason", conversion_failure(F.col("raw_value"), F.col("sql_type")))
             .where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "target_table", "column_name", "raw_value", "reason"))
+
+
+# Reference SQL (DuckDB dialect): declared columns with their Spark types.
+TARGET_COLUMNS_SQL = r"""
+SELECT target_table, CAST(ordinal AS INTEGER) AS ordinal, column_name,
+  CASE WHEN dialect = 'dom' THEN 'string'
+       WHEN regexp_matches(lower(trim(sql_type)), '^n?(var)?char\s*\(') OR lower(trim(sql_type)) LIKE 'time%'
+         THEN 'string'
+       WHEN lower(trim(sql_type)) = 'bigint' THEN 'bigint'
+       WHEN lower(trim(sql_type)) = 'int' THEN 'int'
+       WHEN lower(trim(sql_type)) = 'smallint' THEN 'smallint'
+       WHEN lower(trim(sql_type)) = 'float' THEN 'double'
+       WHEN lower(trim(sql_type)) = 'date' THEN 'date'
+       WHEN regexp_matches(lower(trim(sql_type)), '^datetime') THEN 'timestamp_ntz'
+       ELSE 'string' END AS spark_type,
+  CASE WHEN dialect = 'dom' THEN 4096
+       WHEN regexp_matches(sql_type, '^\s*(?i:n?varchar|n?char)\s*\(\s*\d+\s*\)\s*$')
+         THEN CAST(regexp_extract(sql_type, '\((\d+)\)', 1) AS INTEGER)
+       END AS max_length
+FROM column_paths
+"""
