@@ -16,13 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredkit.functions.convert import flag_to_int
-from shredkit.functions.xml import xpath_attribute_list, xpath_text_list
+from shredkit.functions.tree import NotificationSchema, attributes, texts
+from shredkit.functions.xml import ROOT_ELEMENT, xpath_attribute_list, xpath_text_list
 from shredkit.operators.messages import usable_or_blank
 from shredkit.sources.catalog import ColumnSpec, spark_type
 
+_ROOT = f"/{ROOT_ELEMENT}/"
+
 
 def literal_path(doc: Column, path: str | None) -> Column:
-    """All matches of an absolute path joined by ','; '' for no match or a blank payload."""
+    """All matches of an absolute path joined by ','; '' for no match or a blank payload.
+
+    Exact reference evaluation: one XPath evaluation (and document parse) per path.
+    """
     if not path or not path.startswith("/"):
         return F.lit("")
     last = path.rstrip("/").rsplit("/", 1)[-1]
@@ -30,9 +36,68 @@ def literal_path(doc: Column, path: str | None) -> Column:
     return F.when(doc.isNull(), F.lit("")).otherwise(F.array_join(matches, ","))
 
 
+class SharedParse:
+    """One ``from_xml`` parse per record serving every path of one or many literal tables.
+
+    A simple leaf parsed as text equals its single text node, and attributes
+    come back as written, so most columns are read from the parse.  The exact
+    per-path XPath evaluation is kept for the cases a parse cannot vouch
+    for: a value holding markup (an element with children, whose text nodes
+    must be listed one by one), documents with comments or processing
+    instructions in the body, elements that are both read as text and
+    carry requested children or attributes in a document with whitespace-only
+    text nodes, and a parse that failed.
+    """
+
+    def __init__(self, paths: list[str | None]):
+        rel = sorted({p[len(_ROOT):] for p in paths if p and p.startswith(_ROOT)})
+        self.schema = NotificationSchema(rel)
+        self.tree = F.col("_tree")
+
+    def parse(self, doc: Column) -> Column:
+        return self.schema.parse(doc)
+
+    @staticmethod
+    def risky(doc: Column) -> Column:
+        body = F.regexp_replace(doc, r"^\s*<\?xml[^>]*\?>", "")
+        return (F.instr(body, "<?") > 0) | (F.instr(body, "<!--") > 0)
+
+    def path(self, doc: Column, path: str | None) -> Column:
+        if not path or not path.startswith(_ROOT):
+            return literal_path(doc, path)
+        rel = path[len(_ROOT):].rstrip("/")
+        exact = literal_path(doc, path)
+        fallback = self.tree.isNull() | F.col("_risky")
+        if rel.rsplit("/", 1)[-1].startswith("@"):
+            fast = F.array_join(attributes(self.tree, rel), ",")
+            return F.when(doc.isNull(), F.lit("")).when(fallback, exact).otherwise(fast)
+        if not self.schema.node(rel).simple:
+            # Text fragments of an element with children are complete only when
+            # the document has no whitespace-only text nodes.
+            frags = F.filter(texts(self.schema, self.tree, rel), lambda v: v != "")
+            return (F.when(doc.isNull(), F.lit("")).when(fallback | F.col("_spaced"), exact)
+                    .otherwise(F.array_join(frags, ",")))
+        vals = F.filter(texts(self.schema, self.tree, rel), lambda v: v != "")
+        markup = F.exists(vals, lambda v: F.instr(v, "<") > 0)
+        return (F.when(doc.isNull(), F.lit("")).when(fallback | markup, exact)
+                .otherwise(F.array_join(vals, ",")))
+
+    def attach(self, df: DataFrame, doc: str = "doc") -> DataFrame:
+        """Add the parse (``_tree``) and the fallback flag (``_risky``) to prepared records."""
+        d = F.col(doc)
+        return (df.withColumn("_tree", F.when(d.isNotNull(), self.parse(d)))
+                .withColumn("_risky", F.coalesce(self.risky(d), F.lit(False)))
+                .withColumn("_spaced", F.coalesce(d.rlike(r">\s+<"), F.lit(False))))
+
+
 def literal_columns(specs: list[ColumnSpec], load_time: Column | None = None,
-                    doc: Column | None = None, key: Column | None = None) -> list[Column]:
-    """Column expressions of one literal table, in ordinal order."""
+                    doc: Column | None = None, key: Column | None = None,
+                    shared: SharedParse | None = None) -> list[Column]:
+    """Column expressions of one literal table, in ordinal order.
+
+    With ``shared``, paths are read from a parse attached by
+    :meth:`SharedParse.attach`; without it every path is evaluated by XPath.
+    """
     doc = F.col("doc") if doc is None else doc
     key = F.col("PK") if key is None else key
     load_time = F.current_timestamp() if load_time is None else load_time
@@ -40,7 +105,7 @@ def literal_columns(specs: list[ColumnSpec], load_time: Column | None = None,
     for s in specs:
         kind = s.value_kind
         if kind == "path":
-            value = literal_path(doc, s.xml_path)
+            value = shared.path(doc, s.xml_path) if shared is not None else literal_path(doc, s.xml_path)
             exprs[s.column_name] = flag_to_int(value) if s.to_flag else value
         elif kind == "constant":
             exprs[s.column_name] = F.lit(s.constant_value).cast("string")
@@ -60,6 +125,11 @@ def literal_columns(specs: list[ColumnSpec], load_time: Column | None = None,
     return [exprs[s.column_name].alias(s.column_name) for s in specs]
 
 
-def literal_table(prepared: DataFrame, specs: list[ColumnSpec], load_time: Column | None = None) -> DataFrame:
-    """Shred prepared records into one literal target table."""
-    return usable_or_blank(prepared).select(*literal_columns(specs, load_time))
+def literal_table(prepared: DataFrame, specs: list[ColumnSpec], load_time: Column | None = None,
+                  exact: bool = False) -> DataFrame:
+    """Shred prepared records into one literal target table (one parse per record unless ``exact``)."""
+    rows = usable_or_blank(prepared)
+    if exact:
+        return rows.select(*literal_columns(specs, load_time))
+    shared = SharedParse([s.xml_path for s in specs if s.value_kind == "path"])
+    return shared.attach(rows).select(*literal_columns(specs, load_time, shared=shared))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators.compact import compact_columns
-from shredkit.operators.literal import literal_columns
+from shredkit.operators.literal import SharedParse, literal_columns
 from shredkit.operators.messages import prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import after_committed, keyed_text
 from shredkit.plans import inputs
@@ -40,12 +40,12 @@ def _now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _projection(specs: list[ColumnSpec], extra: dict[str, str]):
+def _projection(specs: list[ColumnSpec], extra: dict[str, str], shared: SharedParse | None):
     dialect = specs[0].dialect
 
     def project(prepared: DataFrame, stamp: datetime) -> DataFrame:
         if dialect == "xpath":
-            cols = literal_columns(specs, F.lit(stamp).cast("timestamp"))
+            cols = literal_columns(specs, F.lit(stamp).cast("timestamp"), shared=shared)
             rows = usable_or_blank(prepared)
         else:
             cols = compact_columns(specs)
@@ -68,6 +68,9 @@ def load_tables(spark: SparkSession, tables_dir: str, preset: Preset,
     run = run_folder(spark, preset.name)
     out = f"{run}/tables"
     feed = staged_feed(spark, tables_dir, run, preset.max_records)
+    literal_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
+                     if s.dialect == "xpath" and s.value_kind == "path"]
+    shared_parse = SharedParse(literal_paths) if literal_paths else None
     projections = {}
     for table, target in preset.tables.items():
         specs = catalog[target]
@@ -76,12 +79,14 @@ def load_tables(spark: SparkSession, tables_dir: str, preset: Preset,
                                                                          "sql_type": "datetime"})
                      for s in specs]
         specs = [s for s in specs if s.column_name not in (drop_columns or {}).get(table, [])]
-        projections[table] = _projection(specs, (extra_columns or {}).get(table, {}))
+        projections[table] = _projection(specs, (extra_columns or {}).get(table, {}), shared_parse)
     any_literal = any(catalog[t][0].dialect == "xpath" for t in preset.tables.values())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = _now_utc()
         shared = prepare(inputs.spread_for_parse(batch))
+        if shared_parse is not None:
+            shared = shared_parse.attach(shared)
         jobs = {t: (lambda d, p=p: p(d, stamp), lambda df, b, t=t: write_batch(df, f"{out}/{t}", b))
                 for t, p in projections.items()}
         written = usable_or_blank if any_literal else usable
