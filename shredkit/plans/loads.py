@@ -238,3 +238,29 @@ def processing_stamps(spark, tables_dir):
 
     run_to_end(start(feed, handle, f"{run}/checkpoint"))
     return read_table(spark, f"{run}/stamps").drop("batch_id")
+
+
+def _stateful(spark, tables_dir, name, view, key):
+    from shredkit.streaming.stateful import latest_per_key
+
+    run = run_folder(spark, name)
+    feed = staged_feed(spark, tables_dir, run, 5_000)
+    out = f"{run}/updates"
+    q = (view(feed).writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out, b))
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    run_to_end(q)
+    return latest_per_key(read_table(spark, out), key)
+
+
+def event_occurrences_stream(spark, tables_dir):
+    """Streaming count of records and payloads per event id, with first arrival."""
+    from shredkit.streaming.stateful import event_occurrences
+
+    return _stateful(spark, tables_dir, "occurrences", event_occurrences, ["EVENT_ID"])
+
+
+def sender_hourly_counts_stream(spark, tables_dir):
+    """Streaming hourly event and record counts per sending hub, late records up to 24 hours."""
+    from shredkit.streaming.stateful import sender_hourly_counts
+
+    return _stateful(spark, tables_dir, "hourly", sender_hourly_counts, ["sender", "window_start"])
