@@ -154,8 +154,7 @@ def card_state_machines(prepared: DataFrame) -> DataFrame:
     df = parsed(prepared, s)
     n = F.col("n")
     cards = elements(n, CARD)
-    # Wrap the card list in a struct so that lookups run over all cards of the message.
-    card = F.struct(cards.alias("packageBatchCard"))
+    # Wrap the lists in structs so that lookups run over all cards of the message.
     machines = F.struct(F.flatten(F.transform(cards, lambda c: F.coalesce(c["stateMachine"], F.array())))
                         .alias("stateMachine"))
     partners = F.struct(F.flatten(F.transform(elements(n, CARD_PARTNER),
@@ -167,7 +166,6 @@ def card_state_machines(prepared: DataFrame) -> DataFrame:
         cols.append(state_machine_value(s, machines, kind, "lastStateChangeTimestamp").alias(f"{prefix}_LASTCHANGE_TS"))
     cols.append(_contact(partners, "EMAIL_1", False, s, CARD_PARTNER).alias("EMAIL"))
     cols.append(_contact(partners, "SMS_1", False, s, CARD_PARTNER).alias("SMS"))
-    del card
     return df.select(*cols)
 
 
