@@ -82,10 +82,15 @@ class SharedParse:
         return (F.when(doc.isNull(), F.lit("")).when(fallback | markup, exact)
                 .otherwise(F.array_join(vals, ",")))
 
+    @property
+    def empty(self) -> bool:
+        return not self.schema.root.children and not self.schema.root.attrs
+
     def attach(self, df: DataFrame, doc: str = "doc") -> DataFrame:
         """Add the parse (``_tree``) and the fallback flag (``_risky``) to prepared records."""
         d = F.col(doc)
-        return (df.withColumn("_tree", F.when(d.isNotNull(), self.parse(d)))
+        tree = F.lit(None) if self.empty else F.when(d.isNotNull(), self.parse(d))
+        return (df.withColumn("_tree", tree)
                 .withColumn("_risky", F.coalesce(self.risky(d), F.lit(False)))
                 .withColumn("_spaced", F.coalesce(d.rlike(r">\s+<"), F.lit(False))))
 
@@ -132,4 +137,6 @@ def literal_table(prepared: DataFrame, specs: list[ColumnSpec], load_time: Colum
     if exact:
         return rows.select(*literal_columns(specs, load_time))
     shared = SharedParse([s.xml_path for s in specs if s.value_kind == "path"])
+    if shared.empty:
+        return rows.select(*literal_columns(specs, load_time))
     return shared.attach(rows).select(*literal_columns(specs, load_time, shared=shared))

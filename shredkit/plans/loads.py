@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.operators.compact import compact_columns
+from shredkit.operators.compact import CompactParse, compact_columns
 from shredkit.operators.literal import SharedParse, literal_columns
 from shredkit.operators.messages import prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import after_committed, keyed_text
@@ -48,7 +48,7 @@ def _projection(specs: list[ColumnSpec], extra: dict[str, str], shared: SharedPa
             cols = literal_columns(specs, F.lit(stamp).cast("timestamp"), shared=shared)
             rows = usable_or_blank(prepared)
         else:
-            cols = compact_columns(specs)
+            cols = compact_columns(specs, shared=shared if isinstance(shared, CompactParse) else None)
             rows = usable(prepared)
         out = rows.select(*cols)
         for name, kind in extra.items():
@@ -70,7 +70,11 @@ def load_tables(spark: SparkSession, tables_dir: str, preset: Preset,
     feed = staged_feed(spark, tables_dir, run, preset.max_records)
     literal_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
                      if s.dialect == "xpath" and s.value_kind == "path"]
-    shared_parse = SharedParse(literal_paths) if literal_paths else None
+    dom_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
+                 if s.dialect == "dom" and s.value_kind == "path"]
+    shared_parse = SharedParse(literal_paths) if literal_paths else (CompactParse(dom_paths) if dom_paths else None)
+    if shared_parse is not None and shared_parse.empty:
+        shared_parse = None
     projections = {}
     for table, target in preset.tables.items():
         specs = catalog[target]
