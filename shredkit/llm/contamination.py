@@ -88,7 +88,7 @@ class _Items:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], items: _Items, least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for batch in batches for part in grams.slices(batch)):
         words, bounds = grams.plain_words(batch.column("text"))
         seeds = grams.rolling(words, SEED)
         passed = np.flatnonzero(items.sieve[seeds >> np.uint64(64 - _SIEVE_BITS)])

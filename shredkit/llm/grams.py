@@ -43,6 +43,15 @@ def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         row = after
 
 
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of whole rows with about `size` bytes of text each, to bound what one step holds."""
+    row, (_, bounds) = 0, text_bytes(batch.column(column))
+    while row < len(batch):
+        after = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
+        yield batch.slice(row, after - row)
+        row = after
+
+
 def byte_grams(data: np.ndarray, n: int, bits: int) -> np.ndarray:
     """The slot, below 2**bits, of the n-gram that begins at each byte."""
     size = max(0, len(data) - n + 1)

@@ -63,7 +63,7 @@ def _sets(runs: int, threshold: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
+        for batch in (part for batch in batches for part in grams.slices(batch)):
             words, bounds = grams.plain_words(batch.column("text"))
             rolled, found = grams.rolling(words, WORDS), []
             for a, b in zip(bounds[:-1], bounds[1:]):
