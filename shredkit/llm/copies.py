@@ -56,8 +56,10 @@ def exact_copies(documents: DataFrame, digest_all: bool = False) -> DataFrame:
         rows.withColumn("mark", _mark(F.col("size"), start)).join(F.broadcast(same_start), "mark", "left")
         .select("doc_id", F.coalesce("undecided", F.lit(False)).alias("undecided"),
                 (digest if digest_all else F.when(F.col("undecided"), digest)).alias("digest")), "text-digests")
-    groups = (digested.where("undecided").groupBy("digest")
-              .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    # Stored, so that the join below shuffles both sides anew and can split a text with very many copies.
+    groups = written(digested.where("undecided").groupBy("digest")
+                     .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"),
+                     "text-groups")
     single = digested.withColumn("keep_id", F.col("doc_id")).withColumn("group_size", F.lit(1).cast("long"))
     compared = (digested.where("undecided").join(groups, "digest", "left")
                 .withColumn("keep_id", F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")))

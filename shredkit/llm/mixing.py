@@ -105,6 +105,7 @@ def shares(documents: DataFrame, seed: int = 11) -> DataFrame:
     stops = (sources.withColumnRenamed("source", "of").join(_renamed(last, "at"), F.col("of").eqNullSafe(F.col("at")), "left")
              .join(filler, F.col("of").eqNullSafe(F.col("by")), "left")
              .select("of", "source_size", "target", "epochs", "last", "last_step", "filler"))
+    stops = written(stops, "mixing-stops")  # a stored table's size is known, so Spark broadcasts it only if it is small
     extra = F.coalesce(taken, F.lit(False)) | F.coalesce(F.col("doc_id") == F.col("filler"), F.lit(False))
     return (drawn.join(stops, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "source", "size", "source_size", "target", (F.col("epochs") + extra.cast("int")).alias("copies")))

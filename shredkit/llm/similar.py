@@ -237,7 +237,7 @@ def similarity_classes(documents: DataFrame, threshold: float = THRESHOLD, recal
     compared = written(_dealt(members.join(sets.select("row", "shingles"), "row"))
                        .select("path", "pair", "block", "row", "shingles")
                        .mapInArrow(_compare_sets(threshold), "a long, b long, links long"), "compared")
-    links = compared.groupBy(F.col("b").alias("text")).agg(F.sum("links").alias("n_links"))
+    links = written(compared.groupBy(F.col("b").alias("text")).agg(F.sum("links").alias("n_links")), "link-counts")
     classes = components(compared.select("a", "b")).select(F.col("node").alias("text"), "component")
     found = (sets.select("row", "doc_id", F.when(F.length("shingles") > 0, F.col("digest")).alias("digest"))
              .join(copies, "digest", "left").withColumn("text", F.coalesce("text", "row"))
@@ -245,7 +245,7 @@ def similarity_classes(documents: DataFrame, threshold: float = THRESHOLD, recal
              .select("doc_id", F.coalesce("component", "text").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                      F.coalesce("n_copies", F.lit(1)).alias("n_copies")))
     found = written(found, "classes")
-    return (found.join(found.groupBy("component").agg(F.min("doc_id").alias("class_id")), "component")
+    return (found.join(written(found.groupBy("component").agg(F.min("doc_id").alias("class_id")), "class-ids"), "component")
             .select("doc_id", "class_id", "n_links", "n_copies"))
 
 
