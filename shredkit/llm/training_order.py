@@ -124,7 +124,8 @@ def write_shards(packed: DataFrame, path: str, key: int = 17, shard_sequences: i
     total = packed.count()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
-    placed = (packed.join(parts, "part").withColumn("index", F.col("before") + F.col("number"))
+    # One row per task that packed sequences, so broadcasting it is safe at any size of the corpus.
+    placed = (packed.join(F.broadcast(parts), "part").withColumn("index", F.col("before") + F.col("number"))
               .withColumn("slot", _slot(F.col("index"), total, key))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
     shards = max(1, -(-total // shard_sequences))
