@@ -13,9 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm.tables import read, written
+from shredkit.llm.tables import mark, read, written
 
-MARKS = 1 << 19
 BEGINNING = 200
 
 
@@ -26,14 +25,10 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _mark(*key: Column) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(MARKS)).cast("int")
-
-
 def _shared(rows: DataFrame, *key: str) -> DataFrame:
-    """Marks of the keys that more than one row has; at most MARKS rows."""
+    """Marks of the keys that more than one row has; so few rows that they can be broadcast."""
     return (rows.groupBy(*key).count().where("count > 1")
-            .select(_mark(*map(F.col, key)).alias("mark"), F.lit(True).alias("undecided")).distinct())
+            .select(mark(*map(F.col, key)).alias("mark"), F.lit(True).alias("undecided")).distinct())
 
 
 def exact_copies(documents: DataFrame, digest_all: bool = False) -> DataFrame:
@@ -47,13 +42,13 @@ def exact_copies(documents: DataFrame, digest_all: bool = False) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select("doc_id", text.alias("text"), F.octet_length(text).alias("size"))
     same_size = _shared(rows, "size")
-    begun = (rows.withColumn("mark", _mark(F.col("size"))).join(F.broadcast(same_size), "mark")
+    begun = (rows.withColumn("mark", mark(F.col("size"))).join(F.broadcast(same_size), "mark")
              .select("size", F.xxhash64(lower_ascii(F.substring("text", 1, BEGINNING))).alias("start")))
     same_start = _shared(begun, "size", "start")
     start = F.xxhash64(lower_ascii(F.substring("text", 1, BEGINNING)))
     digest = F.unhex(F.sha2(lower_ascii(F.col("text")).cast("binary"), 256))
     digested = written(
-        rows.withColumn("mark", _mark(F.col("size"), start)).join(F.broadcast(same_start), "mark", "left")
+        rows.withColumn("mark", mark(F.col("size"), start)).join(F.broadcast(same_start), "mark", "left")
         .select("doc_id", F.coalesce("undecided", F.lit(False)).alias("undecided"),
                 (digest if digest_all else F.when(F.col("undecided"), digest)).alias("digest")), "text-digests")
     # Stored, so that the join below shuffles both sides anew and can split a text with very many copies.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shredkit.llm import grams
 from shredkit.llm.components import components
-from shredkit.llm.tables import read, written
+from shredkit.llm.tables import may_match, read, written
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -186,6 +186,19 @@ def _dealt(members: DataFrame) -> DataFrame:
     return members.repartition("path", "pair").sortWithinPartitions("path", "pair")
 
 
+def _next_steps(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = [_choose(np.frombuffer(shingles, np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15),
+                             np.array([path], np.int64).view(np.uint64), threshold).view(np.int64)
+                     for path, shingles in zip(batch.column("path").to_pylist(), batch.column("shingles").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column("row").to_numpy(), [len(p) for p in paths])),
+                 pa.array(np.concatenate([*paths, np.empty(0, np.int64)]))], ["row", "path"])
+
+    return run
+
+
 def _candidates(texts: DataFrame, threshold: float, block: int, splits: int) -> DataFrame:
     """Links (a, b) that join all texts which some bucket shows to be about as similar as the threshold."""
     members = texts.select("row", F.explode("paths").alias("path"))
@@ -193,25 +206,14 @@ def _candidates(texts: DataFrame, threshold: float, block: int, splits: int) ->
     for split in range(splits + 1):
         sizes = members.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         ready = written(_in_blocks(members, sizes.where(F.col("size") <= block) if split < splits else sizes, block), "buckets")
-        links = (_dealt(ready.join(texts.select("row", "sketch"), "row"))
+        links = (_dealt(ready.join(may_match(texts.select("row", "sketch"), "row", ready), "row"))
                  .select("path", "pair", "row", "sketch").mapInArrow(_compare_sketches(threshold - _MARGIN), "a long, b long"))
         found = links if found is None else found.union(links)
-        if split < splits:
-            large = sizes.where(F.col("size") > block).select("path")
-
-            def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    paths = [_choose(np.frombuffer(s, np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15),
-                                     np.array([p], np.int64).view(np.uint64), threshold).view(np.int64)
-                             for p, s in zip(batch.column("path").to_pylist(), batch.column("shingles").to_pylist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(batch.column("row").to_numpy(), [len(p) for p in paths])),
-                         pa.array(np.concatenate([*paths, np.empty(0, np.int64)]))], ["row", "path"])
-
-            members = written(members.join(large, "path").join(texts.select("row", "shingles"), "row")
-                              .select("path", "row", "shingles").mapInArrow(step, "row long, path long"), "paths")
-            if not members.take(1):
-                break
+        large = written(members.join(sizes.where(F.col("size") > block).select("path"), "path"), "large-buckets")
+        if split == splits or not large.take(1):
+            break
+        members = written(large.join(may_match(texts.select("row", "shingles"), "row", large), "row")
+                          .select("path", "row", "shingles").mapInArrow(_next_steps(threshold), "row long, path long"), "paths")
     return found
 
 
@@ -233,8 +235,8 @@ def similarity_classes(documents: DataFrame, threshold: float = THRESHOLD, recal
     texts = filled.join(copies.select(F.col("text").alias("row")), "row", "left_semi")
     groups = components(_candidates(texts, threshold, block, splits))
     groups = groups.select(F.col("component").alias("path"), F.col("node").alias("row"))
-    members = _in_blocks(groups, groups.groupBy("path").agg(F.count(F.lit(1)).alias("size")), block)
-    compared = written(_dealt(members.join(sets.select("row", "shingles"), "row"))
+    members = written(_in_blocks(groups, groups.groupBy("path").agg(F.count(F.lit(1)).alias("size")), block), "groups")
+    compared = written(_dealt(members.join(may_match(sets.select("row", "shingles"), "row", members), "row"))
                        .select("path", "pair", "block", "row", "shingles")
                        .mapInArrow(_compare_sets(threshold), "a long, b long, links long"), "compared")
     links = written(compared.groupBy(F.col("b").alias("text")).agg(F.sum("links").alias("n_links")), "link-counts")

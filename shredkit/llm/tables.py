@@ -42,3 +42,17 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     if share == 1.0:
         return rows
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def mark(*key: Column) -> Column:
+    """A key's hash, taken modulo a fixed number, so that a set of marks is small enough to broadcast."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 19)).cast("int")
+
+
+def may_match(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in `wanted` (a stored table with that column), and a few others.
+
+    Used before a join, it keeps most rows that find no partner from being shuffled.
+    """
+    marks = wanted.select(mark(F.col(key)).alias("_mark")).distinct()
+    return rows.withColumn("_mark", mark(F.col(key))).join(F.broadcast(marks), "_mark", "left_semi").drop("_mark")
