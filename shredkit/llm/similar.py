@@ -199,20 +199,22 @@ def _next_steps(threshold: float):
     return run
 
 
-def _candidates(texts: DataFrame, threshold: float, block: int, splits: int) -> DataFrame:
-    """Links (a, b) that join all texts which some bucket shows to be about as similar as the threshold."""
-    members = texts.select("row", F.explode("paths").alias("path"))
+def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: int, splits: int) -> DataFrame:
+    """Links (a, b) that join all texts which some bucket shows to be about as similar as the threshold.
+
+    `members`: row and path of all texts' first steps.
+    """
     found = None
     for split in range(splits + 1):
         sizes = members.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         ready = written(_in_blocks(members, sizes.where(F.col("size") <= block) if split < splits else sizes, block), "buckets")
-        links = (_dealt(ready.join(may_match(texts.select("row", "sketch"), "row", ready), "row"))
+        links = (_dealt(ready.join(may_match(sets.select("row", "sketch"), "row", ready), "row"))
                  .select("path", "pair", "row", "sketch").mapInArrow(_compare_sketches(threshold - _MARGIN), "a long, b long"))
         found = links if found is None else found.union(links)
         large = written(members.join(sizes.where(F.col("size") > block).select("path"), "path"), "large-buckets")
         if split == splits or not large.take(1):
             break
-        members = written(large.join(may_match(texts.select("row", "shingles"), "row", large), "row")
+        members = written(large.join(may_match(sets.select("row", "shingles"), "row", large), "row")
                           .select("path", "row", "shingles").mapInArrow(_next_steps(threshold), "row long, path long"), "paths")
     return found
 
@@ -232,8 +234,9 @@ def similarity_classes(documents: DataFrame, threshold: float = THRESHOLD, recal
                    .mapInArrow(_sets(runs, threshold), _SETS), "shingle-sets")
     filled = sets.where(F.length("shingles") > 0)
     copies = written(filled.groupBy("digest").agg(F.min("row").alias("text"), F.count(F.lit(1)).alias("n_copies")), "texts")
-    texts = filled.join(copies.select(F.col("text").alias("row")), "row", "left_semi")
-    groups = components(_candidates(texts, threshold, block, splits))
+    first_steps = written(filled.select("row", "paths").join(copies.select(F.col("text").alias("row")), "row", "left_semi")
+                          .select("row", F.explode("paths").alias("path")), "first-steps")
+    groups = components(_candidates(first_steps, sets, threshold, block, splits))
     groups = groups.select(F.col("component").alias("path"), F.col("node").alias("row"))
     members = written(_in_blocks(groups, groups.groupBy("path").agg(F.count(F.lit(1)).alias("size")), block), "groups")
     compared = written(_dealt(members.join(may_match(sets.select("row", "shingles"), "row", members), "row"))
