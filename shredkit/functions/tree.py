@@ -157,6 +157,6 @@ def markup_text(raw: Column) -> Column:
     tail = F.transform(
         F.slice(parts, 2, F.size(parts)),
         lambda p: F.concat(F.substring_index(p, "]]>", 1),
-                           decode(F.substring(p, F.length(F.substring_index(p, "]]>", 1)) + 4, 1 << 30))),
+                           decode(F.substring(p, F.length(F.substring_index(p, "]]>", 1)) + 4, F.length(p)))),
     )
     return F.concat(head, F.array_join(tail, ""))

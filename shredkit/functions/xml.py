@@ -57,6 +57,7 @@ def classify_payload(raw: bytes | None, root: str = ROOT_ELEMENT) -> str | None:
     def on_start(name, _attrs):
         if not first:
             first.append(name)
+            parser.StartElementHandler = None
 
     parser.StartDoctypeDeclHandler = on_doctype
     parser.StartElementHandler = on_start
@@ -76,6 +77,11 @@ def _reject_reason_udf(values: pd.Series) -> pd.Series:
     return values.map(classify_payload)
 
 
+# A filter on the reason would otherwise be pushed below it with a copy of the
+# check, and every payload would be checked twice.
+_reject_reason_udf = _reject_reason_udf.asNondeterministic()
+
+
 def reject_reason(value: Column | str = "value") -> Column:
     """Reason a binary payload cannot be shredded, NULL for a usable message.
 
@@ -108,7 +114,7 @@ def inline_cdata(text: Column) -> Column:
 
     def rewrite(part: Column) -> Column:
         body = F.substring_index(part, "]]>", 1)
-        rest = F.substring(part, F.length(body) + 4, 1 << 30)
+        rest = F.substring(part, F.length(body) + 4, F.length(part))
         escaped = F.replace(F.replace(F.replace(body, F.lit("&"), F.lit("&amp;")),
                                       F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
         return F.concat(escaped, rest)

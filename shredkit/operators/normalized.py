@@ -215,9 +215,14 @@ def card_routing(prepared: DataFrame) -> DataFrame:
 
 def services(prepared: DataFrame) -> DataFrame:
     s = NotificationSchema([f"{SERVICE}/serviceStatus", f"{SERVICE}/sourceDstid", f"{SERVICE}/sourceEventUuid"])
-    df = _explode(parsed(prepared, s), elements(F.col("n"), SERVICE), "service_pos", "v")
+    markup = NotificationSchema([f"{SERVICE}/#raw"])
+    df = parsed(prepared, s, extra=["doc"])
+    df = df.withColumn("markup", texts(markup, markup.parse(F.col("doc")), SERVICE)).drop("doc")
+    df = _explode(df, elements(F.col("n"), SERVICE), "service_pos", "v")
     v = F.col("v")
-    own = F.array_join(F.coalesce(v["#text"], F.array()), "")
+    # The parse drops white space between child elements, so the own text is the inner markup without them.
+    inner = F.regexp_replace(F.element_at("markup", F.col("service_pos")), r"(?s)<!--.*?-->|<\?.*?\?>|<[^<>]*/>", "")
+    own = markup_text(F.regexp_replace(inner, r"(?s)<([^\s<>/]+)(?:\s[^<>]*)?>.*?</\1\s*>", ""))
     uuid = _text(s, v, "sourceEventUuid", SERVICE)
     return df.select(
         *RECORD_KEY, "CTE_ID", F.col("service_pos").cast("int"),

@@ -18,13 +18,13 @@ def indexed_corpus(texts: DataFrame) -> DataFrame:
 
 
 def _guid(seed: int, row_id) -> F.Column:
-    """A GUID-shaped text; the last group carries the row number, so every row's key is distinct."""
+    """A GUID-shaped text; the second and last groups carry the row number, so every row's key is distinct."""
+    number = F.lpad(F.hex(row_id), 16, "0")
     a = F.lpad(F.hex(F.xxhash64(F.lit(seed), row_id, F.lit("key-a"))), 16, "0")
     b = F.lpad(F.hex(F.xxhash64(F.lit(seed), row_id, F.lit("key-b"))), 16, "0")
-    tail = F.lpad(F.hex(row_id), 12, "0")
-    return F.lower(F.concat_ws("-", F.substring(a, 1, 8), F.substring(a, 9, 4),
+    return F.lower(F.concat_ws("-", F.substring(a, 1, 8), F.substring(number, 1, 4),
                                F.concat(F.lit("4"), F.substring(a, 14, 3)),
-                               F.concat(F.lit("8"), F.substring(b, 2, 3)), tail))
+                               F.concat(F.lit("8"), F.substring(b, 2, 3)), F.substring(number, 5, 12)))
 
 
 def draw(spark: SparkSession, corpus: DataFrame, n: int = 100_000, topics: tuple[str, ...] = DEFAULT_TOPICS,
@@ -34,8 +34,6 @@ def draw(spark: SparkSession, corpus: DataFrame, n: int = 100_000, topics: tuple
     Draws are hashes of (seed, row number), so a seed reproduces the feed
     and every task draws independently; the corpus is joined on the drawn index.
     """
-    if n > 1 << 48:
-        raise ValueError("n must fit in the GUID's row-number group")
     numbered = indexed_corpus(corpus)
     m = numbered.agg(F.max("idx").alias("m"))
     rows = spark.range(n).crossJoin(F.broadcast(m))

@@ -20,8 +20,8 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spread_for_parse(df: DataFrame) -> DataFrame:
     """Give the parse at least one task per core.
 
-    XML shredding is CPU-bound per record.  A feed with fewer input splits
-    than cores (one big file, few topic partitions) is redistributed round-robin
+    XML shredding is CPU-bound per record.  A feed (a scan, whose splits are
+    known without running it) with fewer input splits than cores (one big file, few topic partitions) is redistributed round-robin
     first; a feed that already has enough splits is left alone, so large
     inputs pay no extra shuffle.
     """
@@ -34,9 +34,7 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
 def prepared(spark: SparkSession, tables_dir: str, once: bool = False) -> DataFrame:
     """Broker records classified, keyed and decoded; ``once`` drops redelivered copies first."""
     recs = records(spark, tables_dir)
-    if once:
-        recs = drop_redeliveries(recs)
-    return prepare(spread_for_parse(recs))
+    return prepare(drop_redeliveries(recs) if once else spread_for_parse(recs))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> dict[str, list[ColumnSpec]]:

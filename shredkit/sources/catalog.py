@@ -20,10 +20,6 @@ CATALOG_COLUMNS = (
     "xml_path", "constant_value", "lookup_path", "to_flag",
 )
 
-# Upper bound on catalog rows read to the driver; a catalog is one row per
-# declared column, so anything larger is not a catalog.
-MAX_CATALOG_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -72,10 +68,11 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_catalog(catalog: DataFrame) -> dict[str, list[ColumnSpec]]:
-    """Column specs per target table, in ordinal order (one spec per ordinal)."""
-    rows = catalog.dropDuplicates(["target_table", "ordinal"]).limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError("column catalog is larger than any table layout could be")
+    """Column specs per target table, in ordinal order (one spec per ordinal).
+
+    The catalog has one row per declared column, whatever the size of the feed.
+    """
+    rows = catalog.dropDuplicates(["target_table", "ordinal"]).collect()
     tables: dict[str, list[ColumnSpec]] = {}
     for r in rows:
         spec = ColumnSpec(

@@ -76,3 +76,24 @@ def test_reject_quarantine_matches_classifier(spark, folder):
                       for r in _records(spark, folder) if classify_payload(r.value) is not None)
     got = views.reject_quarantine(spark, folder).select("topic", "partition", "offset", "reason").collect()
     assert sorted(tuple(g) for g in got) == expected
+
+
+def test_service_text_keeps_white_space_between_children(spark):
+    from conftest import records_frame
+    from shredkit.operators.messages import prepare
+    from shredkit.operators.normalized import services
+
+    # a made-up, pretty-printed notification
+    service = "\n   EX1&amp;\n   <serviceStatus>on</serviceStatus>\n   <sourceDstid>7</sourceDstid>\n  "
+    doc = ("<packageNotification><packageBatchCard><additionalInformation><services>\n <service>" + service +
+           "</service><service>B2</service></services></additionalInformation></packageBatchCard></packageNotification>")
+    rows = services(prepare(records_frame(spark, [doc]))).orderBy("service_pos").collect()
+    assert [r.SERVICE_ABBREVIATION for r in rows] == ["\n   EX1&\n   \n   \n  ", "B2"]
+    assert rows[0].SERVICE_STATUS == "on" and rows[0].SERVICE_SOURCE_DSTID == 7
+
+
+def test_payloads_are_checked_once(spark, small):
+    from shredkit.plans import views
+
+    plan = views.events_normalized(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("ArrowEvalPython") == 1
