@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.llm import grams
-from shredkit.llm.tables import bounded_sample, fold, read
+from shredkit.llm.tables import bounded_sample, fold, labelled_sample, read
 
 ORDERS = (2, 3, 4)
 BITS = 15
 #: N-gram orders, then words, then word pairs; the last slot is in every text, so that an empty one has a score too.
 SLOTS = (len(ORDERS) + 2 << BITS) + 1
 KINDS = len(ORDERS) + 3
+#: Texts of each label that are learned from, at most about.
+SAMPLE = 1500
 
 
 @dataclass
@@ -68,7 +70,7 @@ def _text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["label", "slots", "weights"])
 
 
-def train(labelled: DataFrame, limit: int = 1500, size: int = 8, epochs: int = 5, rate: float = 1.0) -> QualityModel:
+def train(labelled: DataFrame, limit: int = SAMPLE, size: int = 8, epochs: int = 5, rate: float = 1.0) -> QualityModel:
     """Learn from the columns doc_id, text and label (0 or 1); other labels are ignored, null texts count as empty.
 
     Up to about `limit` rows of each label are used; their features, not the texts, go to the driver.  Without rows
@@ -134,7 +136,7 @@ def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 5) == 0
-    labels = read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train(documents.where(~held_out).join(labels, "doc_id"))
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = train(labelled_sample(documents, labels, SAMPLE))
     return (score(documents, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))

@@ -56,3 +56,13 @@ def may_match(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """
     marks = wanted.select(mark(F.col(key)).alias("_mark")).distinct()
     return rows.withColumn("_mark", mark(F.col(key))).join(F.broadcast(marks), "_mark", "left_semi").drop("_mark")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The documents of about `limit` labels (doc_id, label) of each value, stored once, for a classifier to learn from.
+
+    Labels are chosen before the documents are read, so only the chosen texts are moved.
+    """
+    chosen = [bounded_sample(labels.where(F.col("label") == label), "doc_id", limit) for label in (0, 1)]
+    chosen = written(chosen[0].unionByName(chosen[1]), "chosen-labels")
+    return written(may_match(documents.select("doc_id", "text"), "doc_id", chosen).join(chosen, "doc_id"), "labelled-sample")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm.tables import bounded_sample, fold, read, written
+from shredkit.llm.tables import bounded_sample, fold, labelled_sample, read, written
 
 #: General insults; those that learning finds too get the learned weight.
 INSULTS = [
@@ -36,6 +36,8 @@ HOMOGLYPHS = dict(zip("аеорсухіјѕԁһкмтвнαοερνικτυχ",
 #: Signs used as letters.  l, i, 1 and | look alike, so all become i.
 SIGNS = dict(zip("013457|l@$", "oieastiias"))
 _STEM = range(4, 10)
+#: Texts of each label that are learned from, at most about.
+SAMPLE = 5000
 
 
 def _folds() -> dict[int, str]:
@@ -110,7 +112,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       pa.array([counts[0][s] for s in stems], pa.int64())], ["stem", "toxic", "other"])
 
 
-def train(labelled: DataFrame, limit: int = 5000, entries: int = 500) -> ToxicityModel:
+def train(labelled: DataFrame, limit: int = SAMPLE, entries: int = 500) -> ToxicityModel:
     """Learn from the columns doc_id, text and label (1: toxic, 0: not); other labels and null texts are ignored.
 
     Up to about `limit` rows of each label are used, and at most `entries` stems are learned.  Without rows of both
@@ -183,8 +185,8 @@ def documents_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from two thirds of the labelled ones."""
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = fold(F.col("doc_id"), 3) == 1
-    labels = read(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = train(documents.where(~held_out).join(labels, "doc_id"))
+    labels = read(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = train(labelled_sample(documents, labels, SAMPLE))
     return (score(documents, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
                     "severity"))
