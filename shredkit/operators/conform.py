@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shredkit.functions.convert import parse_timestamp_utc
-from shredkit.operators.literal import literal_path
+from shredkit.functions.convert import parse_int, parse_timestamp_utc
+from shredkit.operators.literal import SharedParse
 from shredkit.operators.messages import usable
 from shredkit.sources.catalog import ColumnSpec, max_length, spark_type
 
@@ -95,10 +95,26 @@ def conversion_failure(raw: Column, sql_type: Column) -> Column:
     return F.when(v != "", failure)
 
 
+def typed(raw: Column, sql_type: str) -> Column:
+    """A literal value in the Spark type of its declared column; NULL for '' and for what :func:`conversion_failure` reports."""
+    kind, limit, v = spark_type(sql_type), max_length(sql_type), F.trim(raw)
+    if kind in ("bigint", "int", "smallint"):
+        return parse_int(v, kind)
+    if kind == "double":
+        return F.when(v.rlike(_FLOAT), v.try_cast(kind))
+    if kind == "date":
+        return F.when(v.rlike(_DATE), F.regexp_extract(v, _DATE, 1).try_cast(kind))
+    if kind == "timestamp_ntz":
+        return F.when(v.rlike(_TS7), parse_timestamp_utc(v))
+    if sql_type.strip().lower().startswith("time"):
+        return F.when(v.rlike(_TIME), v)
+    return F.when((v != "") if limit is None else F.length(v).between(1, limit), raw)
+
+
 def failed_conversions(prepared: DataFrame, tables: dict[str, list[ColumnSpec]]) -> DataFrame:
     """Every literal path value of a usable record that does not fit its declared column.
 
-    Each distinct path is evaluated once per record into one array; the
+    All distinct paths are read from one parse per record into one array; the
     array is exploded and matched to the declared columns through a small
     table derived from the catalog (one row per checked column), and the
     conversion rule is a single expression over the declared type.
@@ -115,8 +131,9 @@ def failed_conversions(prepared: DataFrame, tables: dict[str, list[ColumnSpec]])
                 paths.append(key)
             checked.append((paths.index(key), name, s.column_name, s.sql_type))
     columns = spark.createDataFrame(checked, "path_pos int, target_table string, column_name string, sql_type string")
-    values = F.array(*[literal_path(F.col("doc"), p) for p in paths])
-    raw = (usable(prepared)
+    shared = SharedParse(paths)
+    values = F.array(*[shared.path(F.col("doc"), p) for p in paths])
+    raw = (shared.attach(usable(prepared))
            .select("topic", "partition", "offset", F.posexplode(values).alias("path_pos", "raw_value"))
            .where(F.trim("raw_value") != ""))
     joined = raw.join(F.broadcast(columns), "path_pos")

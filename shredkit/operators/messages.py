@@ -43,15 +43,3 @@ def usable_or_blank(prepared: DataFrame) -> DataFrame:
 
 def rejected(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("reason").isNotNull())
-
-
-def drop_redeliveries(records: DataFrame) -> DataFrame:
-    """Keep one copy of records delivered twice at the same topic, partition and offset.
-
-    The shuffle is keyed on all three columns, so a hot partition still
-    spreads over tasks by offset.  Its number of tasks is given, so that small
-    feeds aren't gathered in fewer tasks than there are cores for the parse.
-    """
-    spark = records.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return records.repartition(tasks, *RECORD_KEY).dropDuplicates(RECORD_KEY)

@@ -28,10 +28,13 @@ CARD_PARTNER = "packageBatchCard/partnerInformation"
 SERVICE = "packageBatchCard/additionalInformation/services/service"
 
 
-def parsed(prepared: DataFrame, schema: NotificationSchema, extra: list[str] | None = None) -> DataFrame:
-    """Usable records with the parse struct ``n`` and the message key ``CTE_ID``."""
+def parsed(prepared: DataFrame, schema: NotificationSchema, extra: list[str | Column] | None = None) -> DataFrame:
+    """Usable records with the parse struct ``n`` and the message key ``CTE_ID``; one row for a record delivered twice.
+
+    Copies are dropped after the parse, so that what is shuffled is what was read, not the payloads.
+    """
     cols = [*RECORD_KEY, *(extra or []), F.col("PK").alias("CTE_ID"), schema.parse(F.col("doc")).alias("n")]
-    return usable(prepared).select(*cols)
+    return usable(prepared).select(*cols).dropDuplicates(RECORD_KEY)
 
 
 def _explode(df: DataFrame, arr: Column, pos_name: str, elem_name: str) -> DataFrame:
@@ -216,8 +219,7 @@ def card_routing(prepared: DataFrame) -> DataFrame:
 def services(prepared: DataFrame) -> DataFrame:
     s = NotificationSchema([f"{SERVICE}/serviceStatus", f"{SERVICE}/sourceDstid", f"{SERVICE}/sourceEventUuid"])
     markup = NotificationSchema([f"{SERVICE}/#raw"])
-    df = parsed(prepared, s, extra=["doc"])
-    df = df.withColumn("markup", texts(markup, markup.parse(F.col("doc")), SERVICE)).drop("doc")
+    df = parsed(prepared, s, extra=[texts(markup, markup.parse(F.col("doc")), SERVICE).alias("markup")])
     df = _explode(df, elements(F.col("n"), SERVICE), "service_pos", "v")
     v = F.col("v")
     # The parse drops white space between child elements, so the own text is the inner markup without them.

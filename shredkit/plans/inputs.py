@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shredkit.operators.messages import drop_redeliveries, prepare
+from shredkit.operators.messages import prepare
 from shredkit.sources.broker import read_records
 from shredkit.sources.catalog import ColumnSpec, load_catalog, read_catalog
 
@@ -21,8 +21,8 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
     """Give the parse at least one task per core.
 
     XML shredding is CPU-bound per record.  A feed (a scan, whose splits are
-    known without running it) with fewer input splits than cores (one big file, few topic partitions) is redistributed round-robin
-    first; a feed that already has enough splits is left alone, so large
+    known without running it) with fewer input splits than cores (one big
+    file, few topic partitions) is redistributed round-robin first; a feed that already has enough splits is left alone, so large
     inputs pay no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -31,10 +31,9 @@ def spread_for_parse(df: DataFrame) -> DataFrame:
     return df
 
 
-def prepared(spark: SparkSession, tables_dir: str, once: bool = False) -> DataFrame:
-    """Broker records classified, keyed and decoded; ``once`` drops redelivered copies first."""
-    recs = records(spark, tables_dir)
-    return prepare(drop_redeliveries(recs) if once else spread_for_parse(recs))
+def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker records classified, keyed and decoded."""
+    return prepare(spread_for_parse(records(spark, tables_dir)))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> dict[str, list[ColumnSpec]]:

@@ -3,30 +3,33 @@
 Each job lays the broker records out as a file stream whose files respect
 the job's batch cap, runs the ingest with a checkpoint until the backlog is
 drained, and returns what the job wrote, read back from its table folders.
-Against a live broker the same handlers run on a Kafka stream built from the
-preset's options (:func:`shredkit.plans.presets.kafka_source_options`).
+:func:`live_load` runs the same handler on a Kafka stream, with the preset's topics,
+start, batch cap and read tasks, and appends to database tables with its writers.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shredkit.operators.compact import CompactParse, compact_columns
 from shredkit.operators.literal import SharedParse, literal_columns
 from shredkit.operators.messages import prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import after_committed, keyed_text
 from shredkit.plans import inputs
-from shredkit.plans.presets import PRESETS, Preset
+from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
 from shredkit.sinks.files import read_table, stage_records, write_batch
-from shredkit.sources.broker import stream_records
+from shredkit.sinks.jdbc import append_jdbc, jdbc_options
+from shredkit.sources.broker import kafka_stream, stream_records
 from shredkit.sources.catalog import ColumnSpec
 from shredkit.streaming.driver import run_folder, run_to_end, start
-from shredkit.streaming.fanout import fan_out
+from shredkit.streaming.fanout import TableWriter, fan_out
 
 
 def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int) -> DataFrame:
@@ -59,15 +62,39 @@ def _projection(specs: list[ColumnSpec], extra: dict[str, str], shared: SharedPa
     return project
 
 
-def load_tables(spark: SparkSession, tables_dir: str, preset: Preset,
-                drop_columns: dict[str, list[str]] | None = None,
-                extra_columns: dict[str, dict[str, str]] | None = None,
-                load_time_null: bool = False) -> tuple[str, list[str]]:
-    """Run a preset's table loads to the end of the feed; returns the output folder and table names."""
-    catalog = inputs.catalog(spark, tables_dir)
-    run = run_folder(spark, preset.name)
-    out = f"{run}/tables"
-    feed = staged_feed(spark, tables_dir, run, preset.max_records)
+def table_writer(preset: Preset, table: str, folder: str, database: dict[str, str] | None = None) -> TableWriter:
+    """How a preset writes one of its tables.
+
+    ``database``: url, user and password of a JDBC target, and for bulk presets ``format``, a connector that appends under
+    a table lock.  Without it, batches go to replay-safe folders.
+    """
+    if database is None:
+        return lambda df, b: write_batch(df, f"{folder}/{table}", b)
+    options = jdbc_options(database["url"], table, database.get("user"), database.get("password"), bulk=preset.sink == "bulk")
+    form = database.get("format", "jdbc") if preset.sink == "bulk" else "jdbc"
+    return lambda df, b: append_jdbc(df, options, preset.writers, form)
+
+
+def live_load(spark: SparkSession, tables_dir: str, preset: Preset, servers: str, topics: list[str], checkpoint: str,
+              database: dict[str, str]) -> StreamingQuery:
+    """Start a preset between a broker and a database; it runs until it is stopped and resumes from ``checkpoint``.
+
+    Rejected records are kept in ``_rejects`` below that folder.
+    """
+    feed = kafka_stream(spark, kafka_source_options(preset, servers, topics))
+    handle = batch_handler(inputs.catalog(spark, tables_dir), preset, checkpoint, database=database)
+    return start(feed, handle, f"{checkpoint}/progress", available_now=False)
+
+
+def batch_handler(catalog: dict[str, list[ColumnSpec]], preset: Preset, out: str,
+                  drop_columns: dict[str, list[str]] | None = None,
+                  extra_columns: dict[str, dict[str, str]] | None = None,
+                  load_time_null: bool = False, keep_payloads: bool = False,
+                  database: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+    """What a preset does with a micro-batch: check and parse it once, then write every table and the rejects.
+
+    ``keep_payloads`` also writes digests of the payloads among the written records.
+    """
     literal_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
                      if s.dialect == "xpath" and s.value_kind == "path"]
     dom_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
@@ -84,6 +111,7 @@ def load_tables(spark: SparkSession, tables_dir: str, preset: Preset,
                      for s in specs]
         specs = [s for s in specs if s.column_name not in (drop_columns or {}).get(table, [])]
         projections[table] = _projection(specs, (extra_columns or {}).get(table, {}), shared_parse)
+    writers = {table: table_writer(preset, table, out, database) for table in preset.tables}
     any_literal = any(catalog[t][0].dialect == "xpath" for t in preset.tables.values())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -91,15 +119,26 @@ def load_tables(spark: SparkSession, tables_dir: str, preset: Preset,
         shared = prepare(inputs.spread_for_parse(batch))
         if shared_parse is not None:
             shared = shared_parse.attach(shared)
-        jobs = {t: (lambda d, p=p: p(d, stamp), lambda df, b, t=t: write_batch(df, f"{out}/{t}", b))
-                for t, p in projections.items()}
+        jobs = {t: (lambda d, p=p: p(d, stamp), writers[t]) for t, p in projections.items()}
         written = usable_or_blank if any_literal else usable
-        jobs["_payloads"] = (lambda d: written(d).select(F.sha2("value", 256).alias("payload")).distinct(),
-                             lambda df, b: write_batch(df, f"{out}/_payloads", b))
+        if keep_payloads:
+            jobs["_payloads"] = (lambda d: written(d).select(F.sha2("value", 256).alias("payload")).distinct(),
+                                 lambda df, b: write_batch(df, f"{out}/_payloads", b))
         fan_out(shared, batch_id, jobs, prepared_input=True,
                 rejects=lambda df, b: write_batch(df, f"{out}/_rejects", b))
 
-    run_to_end(start(feed, handle, f"{run}/checkpoint"))
+    return handle
+
+
+def load_tables(spark: SparkSession, tables_dir: str, preset: Preset, **options) -> tuple[str, list[str]]:
+    """Run a preset's table loads to the end of the stored feed; returns the output folder and table names.
+
+    ``options`` are those of :func:`batch_handler`.
+    """
+    run = run_folder(spark, preset.name)
+    out = f"{run}/tables"
+    feed = staged_feed(spark, tables_dir, run, preset.max_records)
+    run_to_end(start(feed, batch_handler(inputs.catalog(spark, tables_dir), preset, out, **options), f"{run}/checkpoint"))
     return out, list(preset.tables)
 
 
@@ -145,23 +184,24 @@ def five_table_load(spark, tables_dir):
         spark, tables_dir, PRESETS["five_tables"],
         drop_columns={"MESSAGE_HEADER": ["MSG_HDR_CREATION_TS"]},
         extra_columns={"IDENTIFIER": {"IDC_ID": "row_hash"}, "DETAIL_SOURCE_INFORMATION": {"DSI_ID": "row_hash"}},
+        keep_payloads=True,
     )
     return table_counts(spark, out, tables)
 
 
 def all_tables_load(spark, tables_dir):
     """The fifteen literal domain tables per micro-batch from one shared parse."""
-    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["all_tables"]))
+    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["all_tables"], keep_payloads=True))
 
 
 def bulk_four_load(spark, tables_dir):
     """Four compact warehouse tables per micro-batch."""
-    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["bulk_four"]))
+    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["bulk_four"], keep_payloads=True))
 
 
 def bulk_fifteen_load(spark, tables_dir):
     """Five compact tables and ten copies of the partner roles per micro-batch."""
-    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["bulk_fifteen"]))
+    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["bulk_fifteen"], keep_payloads=True))
 
 
 def folder_table_load(spark, tables_dir):

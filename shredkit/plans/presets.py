@@ -1,8 +1,7 @@
 """Named ingest presets: source options, mappings, sink, start position, batch cap and read tasks.
 
-Each preset is data.  :func:`shredkit.plans.loads.run_preset` starts any of
-them over a staged feed; :func:`kafka_source_options` gives the options of
-the same preset against a live broker.
+Each preset is data.  :func:`shredkit.plans.loads.load_tables` runs one over a
+stored feed, :func:`shredkit.plans.loads.live_load` between a broker and a database.
 """
 
 from __future__ import annotations

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from shredkit.operators.messages import prepare, rejected
@@ -26,8 +25,8 @@ Projection = Callable[[DataFrame], DataFrame]
 
 def fan_out(batch: DataFrame, batch_id: int, tables: dict[str, tuple[Projection, TableWriter]],
             max_writers: int = 8, rejects: TableWriter | None = None,
-            metrics: Callable[[dict], None] | None = None, prepared_input: bool = False) -> dict[str, int]:
-    """Project and write every table of one micro-batch; returns rows written per table."""
+            metrics: Callable[[dict], None] | None = None, prepared_input: bool = False) -> None:
+    """Project and write every table of one micro-batch."""
     started = time.time()
     shared = batch if prepared_input else prepare(batch)
     shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
@@ -37,16 +36,10 @@ def fan_out(batch: DataFrame, batch_id: int, tables: dict[str, tuple[Projection,
         if rejects is not None:
             jobs["_rejects"] = (lambda d: rejected(d).select("topic", "partition", "offset", "PK", "reason", "value"),
                                 rejects)
-        counts: dict[str, int] = {}
 
         def run(name: str) -> None:
             project, write = jobs[name]
-            out = project(shared).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                write(out, batch_id)
-                counts[name] = out.count()
-            finally:
-                out.unpersist()
+            write(project(shared), batch_id)
 
         with ThreadPoolExecutor(max_workers=max(1, min(max_writers, len(jobs)))) as pool:
             futures = [pool.submit(inheritable_thread_target(run), name) for name in jobs]
@@ -54,10 +47,5 @@ def fan_out(batch: DataFrame, batch_id: int, tables: dict[str, tuple[Projection,
                 f.result()
         if metrics is not None:
             metrics({"batch_id": batch_id, "rows": total, "seconds": max(time.time() - started, 1e-6)})
-        return {k: v for k, v in counts.items() if not k.startswith("_")}
     finally:
         shared.unpersist()
-
-
-def with_batch_time(df: DataFrame, stamp) -> DataFrame:
-    return df.withColumn("DateCreated", F.lit(stamp).cast("timestamp"))

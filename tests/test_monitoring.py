@@ -53,7 +53,7 @@ def test_card_lineage_chains_brute_force(spark, folder):
     from shredkit.operators.cards import card_links
     from shredkit.plans import inputs
 
-    links = card_links(inputs.prepared(spark, folder, once=True)).collect()
+    links = card_links(inputs.prepared(spark, folder)).collect()
     parent = {}
 
     def find(x):
