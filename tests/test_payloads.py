@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import records_frame
+from broker_rows import records_frame
 from shredkit.functions.xml import classify_payload
 from shredkit.operators.compact import compact_path
 from shredkit.operators.literal import literal_path

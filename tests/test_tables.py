@@ -79,7 +79,7 @@ def test_reject_quarantine_matches_classifier(spark, folder):
 
 
 def test_service_text_keeps_white_space_between_children(spark):
-    from conftest import records_frame
+    from broker_rows import records_frame
     from shredkit.operators.messages import prepare
     from shredkit.operators.normalized import services
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from conftest import records_frame
+from broker_rows import records_frame
 from shredkit.operators.messages import prepare
 from shredkit.operators.normalized import events
 from shredkit.operators.track_event import track_events
