@@ -63,3 +63,9 @@ def parse_decimal(text: Column | str) -> Column:
     """Plain decimal text ('12', '-1.5', '.5') as double; else NULL."""
     t = _c(text)
     return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+
+
+def ntz_epoch_micros(ts_ntz: Column) -> Column:
+    """Microseconds since the epoch of a UTC ``timestamp_ntz``, independent of the session time zone."""
+    seconds = F.unix_date(F.to_date(ts_ntz)).cast("bigint") * 86_400 + F.hour(ts_ntz) * 3_600 + F.minute(ts_ntz) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts_ntz) * 1_000_000).cast("bigint")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.operators import cards, monitoring, normalized, track_event
+from shredkit.operators import cards, coverage, monitoring, normalized, track_event
 from shredkit.plans import inputs
+from shredkit.sources.catalog import read_catalog
 
 
 def events_normalized(spark: SparkSession, tables_dir: str):
@@ -95,6 +96,22 @@ def parcel_timeline(spark, tables_dir):
     return cards.parcel_timeline(cards.card_events(inputs.prepared(spark, tables_dir)))
 
 
+def hub_transit_times(spark, tables_dir):
+    """Seconds that parcels take from one reporting hub to the next, per pair of hubs."""
+    return cards.hub_transit_times(cards.card_events(inputs.prepared(spark, tables_dir)))
+
+
+def card_state_history(spark, tables_dir):
+    """Every state of each card's machines with its validity period."""
+    return cards.card_state_history(cards.state_changes(inputs.prepared(spark, tables_dir)))
+
+
+def path_coverage(spark, tables_dir):
+    """Paths that messages hold or columns declare, with how often they occur and are read."""
+    return coverage.path_coverage(inputs.prepared(spark, tables_dir),
+                                  read_catalog(spark, inputs.table_path(tables_dir, "column_paths")))
+
+
 def hub_daily_parcels_approx(spark, tables_dir):
     """Events and estimated distinct cards per sending hub and day."""
     return monitoring.hub_daily_parcels(cards.card_events(inputs.prepared(spark, tables_dir)))
