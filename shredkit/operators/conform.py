@@ -70,12 +70,17 @@ _TIME = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?$"
 _FLOAT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def conversion_failure(raw: Column, sql_type: Column) -> Column:
+#: White space as XML knows it.
+XML_SPACE = " \t\r\n"
+
+
+def conversion_failure(raw: Column, sql_type: Column, ignored: str = " ") -> Column:
     """'type' or 'length' when a literal value cannot be stored in ``sql_type``; NULL when it can.
 
     ``sql_type`` is a column, so one expression serves every declared type.
+    ``ignored`` are the characters that may surround values other than texts.
     """
-    v = F.trim(raw)
+    v = F.btrim(raw, F.lit(ignored))
     t = F.lower(F.trim(sql_type))
     base = F.regexp_extract(t, r"^([a-z0-9_]+)", 1)
     limit = F.regexp_extract(t, r"^n?(?:var)?char\s*\(\s*(\d+)\s*\)$", 1)
@@ -90,14 +95,14 @@ def conversion_failure(raw: Column, sql_type: Column) -> Column:
                                      "type"))
         .when(base.isin("datetime2", "datetime"), F.when(~(v.rlike(_TS7) & parse_timestamp_utc(v).isNotNull()), "type"))
         .when(base == "time", F.when(~v.rlike(_TIME), "type"))
-        .when(limit != "", F.when(F.length(v) > limit.cast("int"), "length"))
+        .when(limit != "", F.when(F.length(F.trim(raw)) > limit.cast("int"), "length"))
     )
     return F.when(v != "", failure)
 
 
 def typed(raw: Column, sql_type: str) -> Column:
     """A literal value in the Spark type of its declared column; NULL for '' and for what :func:`conversion_failure` reports."""
-    kind, limit, v = spark_type(sql_type), max_length(sql_type), F.trim(raw)
+    kind, limit, v = spark_type(sql_type), max_length(sql_type), F.btrim(raw, F.lit(XML_SPACE))
     if kind in ("bigint", "int", "smallint"):
         return parse_int(v, kind)
     if kind == "double":
@@ -108,36 +113,53 @@ def typed(raw: Column, sql_type: str) -> Column:
         return F.when(v.rlike(_TS7), parse_timestamp_utc(v))
     if sql_type.strip().lower().startswith("time"):
         return F.when(v.rlike(_TIME), v)
-    return F.when((v != "") if limit is None else F.length(v).between(1, limit), raw)
+    return F.when((raw != "") if limit is None else (raw != "") & (F.length(F.trim(raw)) <= limit), raw)
+
+
+def typed_columns(specs: list[ColumnSpec], load_time: Column) -> list[Column]:
+    """The columns of a literal row in their declared types; values that don't fit become NULL."""
+    flags = {s.column_name for s in specs if s.to_flag}
+    out = []
+    for s in specs:
+        value = F.col(s.column_name)
+        if s.value_kind == "load_time":
+            value = load_time
+        elif s.value_kind in ("path", "constant", "copy") and not (s.to_flag or s.constant_value in flags):
+            value = typed(value, s.sql_type)
+        out.append(value.cast(spark_type(s.sql_type)).alias(s.column_name))
+    return out
 
 
 def failed_conversions(prepared: DataFrame, tables: dict[str, list[ColumnSpec]]) -> DataFrame:
-    """Every literal path value of a usable record that does not fit its declared column.
+    """Every literal path value of a usable record that does not fit its declared column."""
+    shared = SharedParse([s.xml_path for specs in tables.values() for s in specs
+                          if s.dialect == "xpath" and s.value_kind == "path"])
+    return failed_values(shared.attach(usable(prepared)), shared, tables)
+
+
+def failed_values(parsed: DataFrame, shared: SharedParse, tables: dict[str, list[ColumnSpec]],
+                  kinds: tuple[str, ...] = ("path",), ignored: str = " ") -> DataFrame:
+    """Values of records with a shared parse that don't fit their declared columns, with the reason.
 
-    All distinct paths are read from one parse per record into one array; the
-    array is exploded and matched to the declared columns through a small
-    table derived from the catalog (one row per checked column), and the
-    conversion rule is a single expression over the declared type.
+    Every distinct value is read once per record into one array; the array is
+    exploded and matched to the declared columns through a small table derived
+    from the catalog (one row per checked column), and the conversion rule is
+    a single expression over the declared type.
     """
-    spark = prepared.sparkSession
-    paths: list[str] = []
+    spark = parsed.sparkSession
+    sources: dict[tuple[str, str], int] = {}
     checked = []
     for name, specs in sorted(tables.items()):
         for s in specs:
-            if s.dialect != "xpath" or s.value_kind != "path" or s.to_flag:
-                continue
-            key = s.xml_path or ""
-            if key not in paths:
-                paths.append(key)
-            checked.append((paths.index(key), name, s.column_name, s.sql_type))
+            if s.dialect == "xpath" and s.value_kind in kinds and not s.to_flag:
+                source = (s.value_kind, (s.xml_path if s.value_kind == "path" else s.constant_value) or "")
+                checked.append((sources.setdefault(source, len(sources)), name, s.column_name, s.sql_type))
     columns = spark.createDataFrame(checked, "path_pos int, target_table string, column_name string, sql_type string")
-    shared = SharedParse(paths)
-    values = F.array(*[shared.path(F.col("doc"), p) for p in paths])
-    raw = (shared.attach(usable(prepared))
-           .select("topic", "partition", "offset", F.posexplode(values).alias("path_pos", "raw_value"))
+    values = F.array(*[shared.path(F.col("doc"), v) if kind == "path" else F.lit(v) for kind, v in sources])
+    raw = (parsed.select("topic", "partition", "offset", F.posexplode(values).alias("path_pos", "raw_value"))
            .where(F.trim("raw_value") != ""))
     joined = raw.join(F.broadcast(columns), "path_pos")
-    return (joined.withColumn("reason", conversion_failure(F.col("raw_value"), F.col("sql_type")))
+    return (joined.withColumn("reason", conversion_failure(F.col("raw_value"), F.col("sql_type"), ignored))
             .where(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "target_table", "column_name", "raw_value", "reason"))
 

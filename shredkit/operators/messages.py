@@ -41,5 +41,10 @@ def usable_or_blank(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("reason").isNull() | F.col("reason").isin(*BLANK_REASONS))
 
 
+def once(df: DataFrame) -> DataFrame:
+    """One row per broker position; a stream knows copies again for as long as its watermark allows."""
+    return df.dropDuplicatesWithinWatermark(RECORD_KEY) if df.isStreaming else df.dropDuplicates(RECORD_KEY)
+
+
 def rejected(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col("reason").isNotNull())

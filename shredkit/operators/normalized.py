@@ -20,7 +20,7 @@ from shredkit.functions.convert import flag_to_int, parse_decimal, parse_int, pa
 from shredkit.functions.tree import (
     NotificationSchema, attributes, elements, join_texts, join_values, markup_text, texts,
 )
-from shredkit.operators.messages import RECORD_KEY, usable
+from shredkit.operators.messages import RECORD_KEY, once, usable
 
 CARD = "packageBatchCard"
 EVENT = "packageBatchCard/events/event"
@@ -34,7 +34,7 @@ def parsed(prepared: DataFrame, schema: NotificationSchema, extra: list[str | Co
     Copies are dropped after the parse, so that what is shuffled is what was read, not the payloads.
     """
     cols = [*RECORD_KEY, *(extra or []), F.col("PK").alias("CTE_ID"), schema.parse(F.col("doc")).alias("n")]
-    return usable(prepared).select(*cols).dropDuplicates(RECORD_KEY)
+    return once(usable(prepared).select(*cols))
 
 
 def _explode(df: DataFrame, arr: Column, pos_name: str, elem_name: str) -> DataFrame:

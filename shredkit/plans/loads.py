@@ -12,15 +12,17 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shredkit.operators import conform, linked
 from shredkit.operators.compact import CompactParse, compact_columns
 from shredkit.operators.literal import SharedParse, literal_columns
-from shredkit.operators.messages import prepare, usable, usable_or_blank
+from shredkit.operators.messages import once, prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import after_committed, keyed_text
 from shredkit.plans import inputs
 from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
@@ -28,14 +30,16 @@ from shredkit.sinks.files import read_table, stage_records, write_batch
 from shredkit.sinks.jdbc import append_jdbc, jdbc_options
 from shredkit.sources.broker import kafka_stream, stream_records
 from shredkit.sources.catalog import ColumnSpec
+from shredkit.streaming import stateful
 from shredkit.streaming.driver import run_folder, run_to_end, start
 from shredkit.streaming.fanout import TableWriter, fan_out
+from shredkit.streaming.stateful import LATE_TOLERANCE
 
 
-def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int) -> DataFrame:
+def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int, in_time_order: bool = False) -> DataFrame:
     """The broker records as a file stream of micro-batches of at most ``max_records`` records."""
     inbox = f"{run}/inbox"
-    stage_records(inputs.records(spark, tables_dir), inbox, max_records)
+    stage_records(inputs.records(spark, tables_dir), inbox, max_records, in_time_order)
     return stream_records(spark, inbox, max_files_per_trigger=1)
 
 
@@ -43,24 +47,50 @@ def _now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _projection(specs: list[ColumnSpec], extra: dict[str, str], shared: SharedParse | None):
-    dialect = specs[0].dialect
-
-    def project(prepared: DataFrame, stamp: datetime) -> DataFrame:
-        if dialect == "xpath":
-            cols = literal_columns(specs, F.lit(stamp).cast("timestamp"), shared=shared)
-            rows = usable_or_blank(prepared)
+@dataclass(frozen=True)
+class Shredding:
+    """How a preset reads its tables from messages: one parse for all, and the columns of each."""
+
+    preset: Preset
+    specs: dict[str, list[ColumnSpec]]
+    parse: SharedParse | CompactParse | None
+
+    @staticmethod
+    def of(catalog: dict[str, list[ColumnSpec]], preset: Preset) -> Shredding:
+        specs = {table: [s if preset.load_time or s.value_kind != "load_time" else replace(s, value_kind="unfilled")
+                         for s in catalog[target] if s.column_name != preset.left_out.get(table)]
+                 for table, target in preset.tables.items()}
+        paths = [s.xml_path for t in specs.values() for s in t if s.value_kind == "path"]
+        literal = any(t[0].dialect == "xpath" for t in specs.values())
+        parse = SharedParse(paths) if literal else CompactParse(paths)
+        return Shredding(preset, specs, None if parse.empty else parse)
+
+    def attach(self, prepared: DataFrame) -> DataFrame:
+        return prepared if self.parse is None else self.parse.attach(prepared)
+
+    def accepted(self, prepared: DataFrame) -> DataFrame:
+        """Records that give a row: literal tables also have one for blank payloads."""
+        literal = any(t[0].dialect == "xpath" for t in self.specs.values())
+        return usable_or_blank(prepared) if literal else usable(prepared)
+
+    def columns(self, table: str, stamp: datetime) -> list[Column]:
+        specs = self.specs[table]
+        if specs[0].dialect == "xpath":
+            cols = literal_columns(specs, F.lit(stamp).cast("timestamp"), shared=self.parse)
         else:
-            cols = compact_columns(specs, shared=shared if isinstance(shared, CompactParse) else None)
-            rows = usable(prepared)
-        out = rows.select(*cols)
-        for name, kind in extra.items():
-            if kind == "row_hash":
-                out = out.withColumn(name, F.xxhash64(*[F.col(c) for c in out.columns]))
+            cols = compact_columns(specs, shared=self.parse)
+        if table in self.preset.row_hashes:
+            cols = [*cols, F.xxhash64(*cols).alias(self.preset.row_hashes[table])]
+        return cols
+
+    def rows(self, parsed: DataFrame, table: str, stamp: datetime) -> DataFrame:
+        """The rows of one table from prepared records with the parse attached."""
+        out = self.accepted(parsed).select(*self.columns(table, stamp))
+        if self.preset.typed:
+            utc = F.lit(stamp.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+            out = out.select(*conform.typed_columns(self.specs[table], utc))
         return out
 
-    return project
-
 
 def table_writer(preset: Preset, table: str, folder: str, database: dict[str, str] | None = None) -> TableWriter:
     """How a preset writes one of its tables.
@@ -86,46 +116,31 @@ def live_load(spark: SparkSession, tables_dir: str, preset: Preset, servers: str
     return start(feed, handle, f"{checkpoint}/progress", available_now=False)
 
 
-def batch_handler(catalog: dict[str, list[ColumnSpec]], preset: Preset, out: str,
-                  drop_columns: dict[str, list[str]] | None = None,
-                  extra_columns: dict[str, dict[str, str]] | None = None,
-                  load_time_null: bool = False, keep_payloads: bool = False,
+def batch_handler(catalog: dict[str, list[ColumnSpec]], preset: Preset, out: str, keep_payloads: bool = False,
                   database: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """What a preset does with a micro-batch: check and parse it once, then write every table and the rejects.
 
-    ``keep_payloads`` also writes digests of the payloads among the written records.
+    ``keep_payloads`` also writes digests of the payloads among the written
+    records.  Typed presets also write the values that don't fit their columns.
     """
-    literal_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
-                     if s.dialect == "xpath" and s.value_kind == "path"]
-    dom_paths = [s.xml_path for t in preset.tables.values() for s in catalog[t]
-                 if s.dialect == "dom" and s.value_kind == "path"]
-    shared_parse = SharedParse(literal_paths) if literal_paths else (CompactParse(dom_paths) if dom_paths else None)
-    if shared_parse is not None and shared_parse.empty:
-        shared_parse = None
-    projections = {}
-    for table, target in preset.tables.items():
-        specs = catalog[target]
-        if load_time_null:
-            specs = [s if s.value_kind != "load_time" else ColumnSpec(**{**s.__dict__, "value_kind": "unfilled",
-                                                                         "sql_type": "datetime"})
-                     for s in specs]
-        specs = [s for s in specs if s.column_name not in (drop_columns or {}).get(table, [])]
-        projections[table] = _projection(specs, (extra_columns or {}).get(table, {}), shared_parse)
+    shredding = Shredding.of(catalog, preset)
     writers = {table: table_writer(preset, table, out, database) for table in preset.tables}
-    any_literal = any(catalog[t][0].dialect == "xpath" for t in preset.tables.values())
+
+    def beside(name: str):
+        return lambda df, b: write_batch(df, f"{out}/{name}", b)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stamp = _now_utc()
-        shared = prepare(inputs.spread_for_parse(batch))
-        if shared_parse is not None:
-            shared = shared_parse.attach(shared)
-        jobs = {t: (lambda d, p=p: p(d, stamp), writers[t]) for t, p in projections.items()}
-        written = usable_or_blank if any_literal else usable
+        shared = shredding.attach(prepare(inputs.spread_for_parse(batch)))
+        jobs = {t: (lambda d, t=t: shredding.rows(d, t, stamp), writers[t]) for t in preset.tables}
         if keep_payloads:
-            jobs["_payloads"] = (lambda d: written(d).select(F.sha2("value", 256).alias("payload")).distinct(),
-                                 lambda df, b: write_batch(df, f"{out}/_payloads", b))
-        fan_out(shared, batch_id, jobs, prepared_input=True,
-                rejects=lambda df, b: write_batch(df, f"{out}/_rejects", b))
+            jobs["_payloads"] = (lambda d: shredding.accepted(d).select(F.sha2("value", 256).alias("payload")).distinct(),
+                                 beside("_payloads"))
+        if preset.typed:
+            jobs["_failed"] = (lambda d: conform.failed_values(
+                shredding.accepted(d), shredding.parse, shredding.specs, ("path", "constant"), conform.XML_SPACE),
+                beside("_failed"))
+        fan_out(shared, batch_id, jobs, prepared_input=True, rejects=beside("_rejects"))
 
     return handle
 
@@ -153,8 +168,8 @@ def table_counts(spark: SparkSession, out: str, tables: list[str]) -> DataFrame:
     return counts.crossJoin(payloads).select("target_table", "rows", "payloads")
 
 
-def _single(spark, tables_dir, preset_name, **kw) -> DataFrame:
-    out, tables = load_tables(spark, tables_dir, PRESETS[preset_name], **kw)
+def _single(spark, tables_dir, preset_name) -> DataFrame:
+    out, tables = load_tables(spark, tables_dir, PRESETS[preset_name])
     return read_table(spark, f"{out}/{tables[0]}").drop("batch_id")
 
 
@@ -175,18 +190,12 @@ def bulk_event_load(spark, tables_dir):
 
 def backfill_load(spark, tables_dir):
     """Replay all topics from the earliest record into the status code table, load time NULL."""
-    return _single(spark, tables_dir, "backfill", load_time_null=True)
+    return _single(spark, tables_dir, "backfill")
 
 
 def five_table_load(spark, tables_dir):
     """Five compact tables per micro-batch from one shared read; rows and payloads per table."""
-    out, tables = load_tables(
-        spark, tables_dir, PRESETS["five_tables"],
-        drop_columns={"MESSAGE_HEADER": ["MSG_HDR_CREATION_TS"]},
-        extra_columns={"IDENTIFIER": {"IDC_ID": "row_hash"}, "DETAIL_SOURCE_INFORMATION": {"DSI_ID": "row_hash"}},
-        keep_payloads=True,
-    )
-    return table_counts(spark, out, tables)
+    return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["five_tables"], keep_payloads=True))
 
 
 def all_tables_load(spark, tables_dir):
@@ -194,6 +203,40 @@ def all_tables_load(spark, tables_dir):
     return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["all_tables"], keep_payloads=True))
 
 
+def typed_tables_load(spark, tables_dir):
+    """The fifteen domain tables in their declared types; rows, filled and failed values per column."""
+    preset = PRESETS["typed_tables"]
+    out, tables = load_tables(spark, tables_dir, preset)
+    filled = None
+    for t in tables:
+        df = read_table(spark, f"{out}/{t}").drop("batch_id")
+        counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled")) for c in df.columns])
+        per_column = df.agg(F.count(F.lit(1)).alias("rows"), counts.alias("c")).select(
+            F.lit(t).alias("target_table"), "rows", F.inline("c"))
+        filled = per_column if filled is None else filled.unionByName(per_column)
+    failed = read_table(spark, f"{out}/_failed").groupBy("target_table", "column_name").agg(
+        F.count(F.lit(1)).alias("failed"))
+    return filled.join(failed, ["target_table", "column_name"], "left").select(
+        "target_table", "column_name", "rows", "filled", F.coalesce("failed", F.lit(0).cast("bigint")).alias("failed"))
+
+
+def linked_tables_load(spark, tables_dir):
+    """Fifteen tables with a row per element, keyed to their parents; rows, keys and orphans per table."""
+    run = run_folder(spark, "linked_tables")
+    out = f"{run}/tables"
+    columns = linked.LinkedTables(inputs.catalog(spark, tables_dir))
+    feed = staged_feed(spark, tables_dir, run, 5_000, in_time_order=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        shared = columns.attach(prepare(inputs.spread_for_parse(batch)))
+        jobs = {t: (lambda d, t=t: columns.rows(d, t), lambda df, b, t=t: write_batch(df, f"{out}/{t}", b))
+                for t in linked.PARENTS}
+        fan_out(shared, batch_id, jobs, prepared_input=True, rejects=lambda df, b: write_batch(df, f"{out}/_rejects", b))
+
+    run_to_end(start(once(feed.withWatermark("timestamp", LATE_TOLERANCE)), handle, f"{run}/checkpoint"))
+    return linked.link_report({t: read_table(spark, f"{out}/{t}") for t in linked.PARENTS})
+
+
 def bulk_four_load(spark, tables_dir):
     """Four compact warehouse tables per micro-batch."""
     return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["bulk_four"], keep_payloads=True))
@@ -285,26 +328,26 @@ def processing_stamps(spark, tables_dir):
 
 
 def _stateful(spark, tables_dir, name, view, key):
-    from shredkit.streaming.stateful import latest_per_key
-
     run = run_folder(spark, name)
-    feed = staged_feed(spark, tables_dir, run, 5_000)
+    feed = staged_feed(spark, tables_dir, run, 5_000, in_time_order=True)
     out = f"{run}/updates"
     q = (view(feed).writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out, b))
          .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
     run_to_end(q)
-    return latest_per_key(read_table(spark, out), key)
+    return stateful.latest_per_key(read_table(spark, out), key)
+
+
+def latest_card_state_stream(spark, tables_dir):
+    """Current row per card, upserted by every micro-batch; late or older versions never win."""
+    return _stateful(spark, tables_dir, "card_state", stateful.card_state, ["PSLZ_ID"])
 
 
 def event_occurrences_stream(spark, tables_dir):
     """Streaming count of records and payloads per event id, with first arrival."""
-    from shredkit.streaming.stateful import event_occurrences
-
-    return _stateful(spark, tables_dir, "occurrences", event_occurrences, ["EVENT_ID"])
+    return stateful.event_occurrences(_stateful(spark, tables_dir, "occurrences", stateful.payload_occurrences,
+                                                ["EVENT_ID", "day", "payload"]))
 
 
 def sender_hourly_counts_stream(spark, tables_dir):
     """Streaming hourly event and record counts per sending hub, late records up to 24 hours."""
-    from shredkit.streaming.stateful import sender_hourly_counts
-
-    return _stateful(spark, tables_dir, "hourly", sender_hourly_counts, ["sender", "window_start"])
+    return _stateful(spark, tables_dir, "hourly", stateful.sender_hourly_counts, ["sender", "window_start"])

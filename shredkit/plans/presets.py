@@ -22,7 +22,10 @@ class Preset:
     writers: int | None = None      # one writer per table when 1
     shared_batch: bool = False
     topics: tuple[str, ...] = ()
-    extra_columns: dict[str, str] = field(default_factory=dict)
+    left_out: dict[str, str] = field(default_factory=dict)      # table -> declared column that it lacks
+    row_hashes: dict[str, str] = field(default_factory=dict)    # table -> added column with a hash of the row
+    load_time: bool = True          # False leaves load times NULL
+    typed: bool = False             # declared column types instead of text
 
 
 COMPACT_FIVE = {
@@ -42,14 +45,17 @@ LITERAL_FIFTEEN = [
 
 PRESETS = {
     "preview": Preset("preview", {}, "memory", max_records=5_000, read_tasks=10),
-    "reduced_event": Preset("reduced_event", {"CANONICAL_TRACK_EVENT_REDUCED": "CANONICAL_TRACK_EVENT_REDUCED"},
+    "reduced_event": Preset("reduced_event", {"CANONICAL_TRACK_EVENT": "CANONICAL_TRACK_EVENT_REDUCED"},
                             "jdbc", max_records=5_000, read_tasks=10),
     "compact_event": Preset("compact_event", {"CANONICAL_TRACK_EVENT": "COMPACT_EVENT"}, "jdbc",
                             max_records=70_000, read_tasks=40),
     "five_tables": Preset("five_tables", COMPACT_FIVE, "jdbc", max_records=70_000, read_tasks=40,
-                          writers=1, shared_batch=True),
+                          writers=1, shared_batch=True, left_out={"MESSAGE_HEADER": "MSG_HDR_CREATION_TS"},
+                          row_hashes={"IDENTIFIER": "IDC_ID", "DETAIL_SOURCE_INFORMATION": "DSI_ID"}),
     "all_tables": Preset("all_tables", {t: t for t in LITERAL_FIFTEEN}, "jdbc", max_records=70_000,
                          read_tasks=40, shared_batch=True),
+    "typed_tables": Preset("typed_tables", {t: t for t in LITERAL_FIFTEEN}, "jdbc", max_records=70_000,
+                           read_tasks=40, shared_batch=True, typed=True),
     "bulk_event": Preset("bulk_event", {"CANONICAL_TRACK_EVENT": "COMPACT_EVENT"}, "bulk",
                          max_records=80_000, read_tasks=40, writers=1),
     "bulk_four": Preset("bulk_four", {k: v for k, v in COMPACT_FIVE.items() if k != "DETAIL_SOURCE_INFORMATION"},
@@ -58,7 +64,7 @@ PRESETS = {
                                                              for i in range(1, 11)}},
                            "bulk", max_records=5_000, read_tasks=40, writers=1),
     "backfill": Preset("backfill", {"ADDITIONAL_STATUS_CODES": "ADDITIONAL_STATUS_CODES"}, "jdbc",
-                       start="earliest", max_records=5_000, read_tasks=25),
+                       start="earliest", max_records=5_000, read_tasks=25, load_time=False),
 }
 
 

@@ -22,13 +22,14 @@ def read_table(spark: SparkSession, folder: str, schema: str | None = None) -> D
     return reader.parquet(folder)
 
 
-def stage_records(records: DataFrame, folder: str, max_records_per_file: int) -> None:
+def stage_records(records: DataFrame, folder: str, max_records_per_file: int, in_time_order: bool = False) -> None:
     """Lay broker records out as envelope Parquet files of at most ``max_records_per_file`` rows.
 
     Read back with one file per trigger, the files become micro-batches that
     respect a record cap, the way a Kafka read with ``maxOffsetsPerTrigger``
-    would.
+    would.  Streams with a watermark need their feed in time order.
     """
-    (records.write.mode("errorifexists")
+    feed = records.sort("timestamp") if in_time_order else records
+    (feed.write.mode("errorifexists")
      .option("maxRecordsPerFile", max_records_per_file)
      .parquet(folder))
