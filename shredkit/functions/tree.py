@@ -81,13 +81,18 @@ class NotificationSchema:
         return F.from_xml(doc, self.ddl(), PARSE_OPTIONS)
 
 
-def elements(base: Column, path: str) -> Column:
-    """Array of element structs reached from ``base`` (a struct) along ``path``, in document order."""
-    steps = [s for s in path.strip("/").split("/") if s]
-    arr = F.coalesce(base[steps[0]], F.array())
-    for step in steps[1:]:
-        arr = F.flatten(F.transform(arr, _child(step)))
-    return arr
+def elements(base: Column, path: str, built: dict[str, Column] | None = None) -> Column:
+    """Array of element structs reached from ``base`` (a struct) along ``path``, in document order.
+
+    ``built`` keeps the expressions of one ``base`` by path, for callers that read many paths from it.
+    """
+    built = {} if built is None else built
+    path = path.strip("/")
+    if path not in built:
+        parent, _, step = path.rpartition("/")
+        built[path] = (F.flatten(F.transform(elements(base, parent, built), _child(step))) if parent
+                       else F.coalesce(base[step], F.array()))
+    return built[path]
 
 
 def _child(name: str):
@@ -100,26 +105,20 @@ def _own_texts(arr: Column, node: _Node) -> Column:
     return F.flatten(F.transform(arr, lambda x: F.coalesce(x["#text"], F.array())))
 
 
-def texts(schema: NotificationSchema, base: Column, path: str, base_path: str = "") -> Column:
+def texts(schema: NotificationSchema, base: Column, path: str, base_path: str = "",
+          built: dict[str, Column] | None = None) -> Column:
     """Own texts of every element at ``path`` below ``base`` (empty strings kept)."""
     full = "/".join(p for p in (base_path.strip("/"), path.strip("/")) if p)
-    node = schema.node(full)
-    steps = path.strip("/").split("/")
-    if len(steps) == 1:
-        arr = F.coalesce(base[steps[0]], F.array())
-    else:
-        parents = elements(base, "/".join(steps[:-1]))
-        arr = F.flatten(F.transform(parents, lambda x: F.coalesce(x[steps[-1]], F.array())))
-    return _own_texts(arr, node)
+    return _own_texts(elements(base, path, built), schema.node(full))
 
 
-def attributes(base: Column, path: str) -> Column:
+def attributes(base: Column, path: str, built: dict[str, Column] | None = None) -> Column:
     """Values of ``.../@name`` on every element at the path; missing attributes are left out."""
     steps = path.strip("/").split("/")
     attr = "@" + steps[-1].lstrip("@")
     if len(steps) == 1:
         return F.filter(F.array(base[attr]), lambda v: v.isNotNull())
-    arr = elements(base, "/".join(steps[:-1]))
+    arr = elements(base, "/".join(steps[:-1]), built)
     return F.filter(F.transform(arr, lambda x: x[attr]), lambda v: v.isNotNull())
 
 

@@ -72,12 +72,12 @@ class CompactParse(SharedParse):
             return exact
         fallback = self.tree.isNull() | F.col("_risky")
         if attribute is not None:
-            found = elements(self.tree, rel)
+            found = elements(self.tree, rel, self._elements)
             single = F.when(F.size(found) == 1, F.coalesce(F.element_at(found, 1)[f"@{attribute}"], F.lit("")))
             return F.when(fallback, exact).otherwise(F.coalesce(single, F.lit("")))
         if not self.schema.node(rel).simple:
             return exact
-        vals = texts(self.schema, self.tree, rel)
+        vals = texts(self.schema, self.tree, rel, built=self._elements)
         markup = F.exists(vals, lambda v: F.instr(v, "<") > 0)
         return F.when(fallback | markup, exact).otherwise(F.array_join(vals, ""))
 

@@ -116,14 +116,14 @@ def typed(raw: Column, sql_type: str) -> Column:
     return F.when((raw != "") if limit is None else (raw != "") & (F.length(F.trim(raw)) <= limit), raw)
 
 
-def typed_columns(specs: list[ColumnSpec], load_time: Column) -> list[Column]:
+def typed_columns(specs: list[ColumnSpec]) -> list[Column]:
     """The columns of a literal row in their declared types; values that don't fit become NULL."""
     flags = {s.column_name for s in specs if s.to_flag}
     out = []
     for s in specs:
         value = F.col(s.column_name)
         if s.value_kind == "load_time":
-            value = load_time
+            value = F.to_utc_timestamp(value, F.current_timezone())  # the UTC clock reading, whatever the session's zone
         elif s.value_kind in ("path", "constant", "copy") and not (s.to_flag or s.constant_value in flags):
             value = typed(value, s.sql_type)
         out.append(value.cast(spark_type(s.sql_type)).alias(s.column_name))
@@ -134,34 +134,39 @@ def failed_conversions(prepared: DataFrame, tables: dict[str, list[ColumnSpec]])
     """Every literal path value of a usable record that does not fit its declared column."""
     shared = SharedParse([s.xml_path for specs in tables.values() for s in specs
                           if s.dialect == "xpath" and s.value_kind == "path"])
-    return failed_values(shared.attach(usable(prepared)), shared, tables)
+    return FailedValues(tables, shared).rows(shared.attach(usable(prepared)))
 
 
-def failed_values(parsed: DataFrame, shared: SharedParse, tables: dict[str, list[ColumnSpec]],
-                  kinds: tuple[str, ...] = ("path",), ignored: str = " ") -> DataFrame:
-    """Values of records with a shared parse that don't fit their declared columns, with the reason.
+class FailedValues:
+    """Finds values of records with a shared parse that don't fit their declared columns.
 
     Every distinct value is read once per record into one array; the array is
     exploded and matched to the declared columns through a small table derived
     from the catalog (one row per checked column), and the conversion rule is
     a single expression over the declared type.
     """
-    spark = parsed.sparkSession
-    sources: dict[tuple[str, str], int] = {}
-    checked = []
-    for name, specs in sorted(tables.items()):
-        for s in specs:
-            if s.dialect == "xpath" and s.value_kind in kinds and not s.to_flag:
-                source = (s.value_kind, (s.xml_path if s.value_kind == "path" else s.constant_value) or "")
-                checked.append((sources.setdefault(source, len(sources)), name, s.column_name, s.sql_type))
-    columns = spark.createDataFrame(checked, "path_pos int, target_table string, column_name string, sql_type string")
-    values = F.array(*[shared.path(F.col("doc"), v) if kind == "path" else F.lit(v) for kind, v in sources])
-    raw = (parsed.select("topic", "partition", "offset", F.posexplode(values).alias("path_pos", "raw_value"))
-           .where(F.trim("raw_value") != ""))
-    joined = raw.join(F.broadcast(columns), "path_pos")
-    return (joined.withColumn("reason", conversion_failure(F.col("raw_value"), F.col("sql_type"), ignored))
-            .where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "target_table", "column_name", "raw_value", "reason"))
+
+    def __init__(self, tables: dict[str, list[ColumnSpec]], shared: SharedParse, kinds: tuple[str, ...] = ("path",),
+                 ignored: str = " "):
+        sources: dict[tuple[str, str], int] = {}
+        self.checked = []
+        for name, specs in sorted(tables.items()):
+            for s in specs:
+                if s.dialect == "xpath" and s.value_kind in kinds and not s.to_flag:
+                    source = (s.value_kind, (s.xml_path if s.value_kind == "path" else s.constant_value) or "")
+                    self.checked.append((sources.setdefault(source, len(sources)), name, s.column_name, s.sql_type))
+        self.values = F.array(*[shared.path(F.col("doc"), v) if kind == "path" else F.lit(v) for kind, v in sources])
+        self.reason = conversion_failure(F.col("raw_value"), F.col("sql_type"), ignored)
+
+    def rows(self, parsed: DataFrame) -> DataFrame:
+        """One row per failed value: record position, table, column, value and reason."""
+        columns = parsed.sparkSession.createDataFrame(
+            self.checked, "path_pos int, target_table string, column_name string, sql_type string")
+        raw = (parsed.select("topic", "partition", "offset", F.posexplode(self.values).alias("path_pos", "raw_value"))
+               .where(F.trim("raw_value") != ""))
+        return (raw.join(F.broadcast(columns), "path_pos").withColumn("reason", self.reason)
+                .where(F.col("reason").isNotNull())
+                .select("topic", "partition", "offset", "target_table", "column_name", "raw_value", "reason"))
 
 
 # Reference SQL (DuckDB dialect): declared columns with their Spark types.

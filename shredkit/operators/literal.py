@@ -53,6 +53,8 @@ class SharedParse:
         rel = sorted({p[len(_ROOT):] for p in paths if p and p.startswith(_ROOT)})
         self.schema = NotificationSchema(rel)
         self.tree = F.col("_tree")
+        self._values: dict[str | None, Column] = {}
+        self._elements: dict[str, Column] = {}
 
     def parse(self, doc: Column) -> Column:
         return self.schema.parse(doc)
@@ -63,21 +65,27 @@ class SharedParse:
         return (F.instr(body, "<?") > 0) | (F.instr(body, "<!--") > 0)
 
     def path(self, doc: Column, path: str | None) -> Column:
+        """Value of a path in the parsed document; built once, however many columns read it."""
+        if path not in self._values:
+            self._values[path] = self._path(doc, path)
+        return self._values[path]
+
+    def _path(self, doc: Column, path: str | None) -> Column:
         if not path or not path.startswith(_ROOT):
             return literal_path(doc, path)
         rel = path[len(_ROOT):].rstrip("/")
         exact = literal_path(doc, path)
         fallback = self.tree.isNull() | F.col("_risky")
         if rel.rsplit("/", 1)[-1].startswith("@"):
-            fast = F.array_join(attributes(self.tree, rel), ",")
+            fast = F.array_join(attributes(self.tree, rel, self._elements), ",")
             return F.when(doc.isNull(), F.lit("")).when(fallback, exact).otherwise(fast)
         if not self.schema.node(rel).simple:
             # Text fragments of an element with children are complete only when
             # the document has no whitespace-only text nodes.
-            frags = F.filter(texts(self.schema, self.tree, rel), lambda v: v != "")
+            frags = F.filter(texts(self.schema, self.tree, rel, built=self._elements), lambda v: v != "")
             return (F.when(doc.isNull(), F.lit("")).when(fallback | F.col("_spaced"), exact)
                     .otherwise(F.array_join(frags, ",")))
-        vals = F.filter(texts(self.schema, self.tree, rel), lambda v: v != "")
+        vals = F.filter(texts(self.schema, self.tree, rel, built=self._elements), lambda v: v != "")
         markup = F.exists(vals, lambda v: F.instr(v, "<") > 0)
         return (F.when(doc.isNull(), F.lit("")).when(fallback | markup, exact)
                 .otherwise(F.array_join(vals, ",")))

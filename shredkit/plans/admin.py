@@ -54,6 +54,7 @@ PRESET_JOBS = {
     "compact_event": loads.compact_event_load,
     "five_tables": loads.five_table_load,
     "all_tables": loads.all_tables_load,
+    "typed_tables": loads.typed_tables_load,
     "bulk_event": loads.bulk_event_load,
     "bulk_four": loads.bulk_four_load,
     "bulk_fifteen": loads.bulk_fifteen_load,

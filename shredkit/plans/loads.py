@@ -49,11 +49,16 @@ def _now_utc() -> datetime:
 
 @dataclass(frozen=True)
 class Shredding:
-    """How a preset reads its tables from messages: one parse for all, and the columns of each."""
+    """How a preset reads its tables from messages: one parse for all, and the columns of each.
+
+    Columns are built once and serve every micro-batch.
+    """
 
-    preset: Preset
     specs: dict[str, list[ColumnSpec]]
     parse: SharedParse | CompactParse | None
+    literal: bool
+    columns: dict[str, list[Column]]
+    conversions: dict[str, list[Column]]
 
     @staticmethod
     def of(catalog: dict[str, list[ColumnSpec]], preset: Preset) -> Shredding:
@@ -63,33 +68,28 @@ class Shredding:
         paths = [s.xml_path for t in specs.values() for s in t if s.value_kind == "path"]
         literal = any(t[0].dialect == "xpath" for t in specs.values())
         parse = SharedParse(paths) if literal else CompactParse(paths)
-        return Shredding(preset, specs, None if parse.empty else parse)
-
-    def attach(self, prepared: DataFrame) -> DataFrame:
-        return prepared if self.parse is None else self.parse.attach(prepared)
+        parse = None if parse.empty else parse
+        columns = {}
+        for table, cols in specs.items():
+            columns[table] = (literal_columns(cols, F.col("_load_time"), shared=parse) if literal
+                              else compact_columns(cols, shared=parse))
+            if table in preset.row_hashes:
+                columns[table].append(F.xxhash64(*columns[table]).alias(preset.row_hashes[table]))
+        conversions = {t: conform.typed_columns(cols) for t, cols in specs.items()} if preset.typed else {}
+        return Shredding(specs, parse, literal, columns, conversions)
+
+    def attach(self, prepared: DataFrame, load_time: datetime) -> DataFrame:
+        stamped = prepared.withColumn("_load_time", F.lit(load_time).cast("timestamp"))
+        return stamped if self.parse is None else self.parse.attach(stamped)
 
     def accepted(self, prepared: DataFrame) -> DataFrame:
         """Records that give a row: literal tables also have one for blank payloads."""
-        literal = any(t[0].dialect == "xpath" for t in self.specs.values())
-        return usable_or_blank(prepared) if literal else usable(prepared)
-
-    def columns(self, table: str, stamp: datetime) -> list[Column]:
-        specs = self.specs[table]
-        if specs[0].dialect == "xpath":
-            cols = literal_columns(specs, F.lit(stamp).cast("timestamp"), shared=self.parse)
-        else:
-            cols = compact_columns(specs, shared=self.parse)
-        if table in self.preset.row_hashes:
-            cols = [*cols, F.xxhash64(*cols).alias(self.preset.row_hashes[table])]
-        return cols
-
-    def rows(self, parsed: DataFrame, table: str, stamp: datetime) -> DataFrame:
+        return usable_or_blank(prepared) if self.literal else usable(prepared)
+
+    def rows(self, parsed: DataFrame, table: str) -> DataFrame:
         """The rows of one table from prepared records with the parse attached."""
-        out = self.accepted(parsed).select(*self.columns(table, stamp))
-        if self.preset.typed:
-            utc = F.lit(stamp.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-            out = out.select(*conform.typed_columns(self.specs[table], utc))
-        return out
+        out = self.accepted(parsed).select(*self.columns[table])
+        return out.select(*self.conversions[table]) if self.conversions else out
 
 
 def table_writer(preset: Preset, table: str, folder: str, database: dict[str, str] | None = None) -> TableWriter:
@@ -112,48 +112,46 @@ def live_load(spark: SparkSession, tables_dir: str, preset: Preset, servers: str
     Rejected records are kept in ``_rejects`` below that folder.
     """
     feed = kafka_stream(spark, kafka_source_options(preset, servers, topics))
-    handle = batch_handler(inputs.catalog(spark, tables_dir), preset, checkpoint, database=database)
+    handle = batch_handler(Shredding.of(inputs.catalog(spark, tables_dir), preset), preset, checkpoint, database=database)
     return start(feed, handle, f"{checkpoint}/progress", available_now=False)
 
 
-def batch_handler(catalog: dict[str, list[ColumnSpec]], preset: Preset, out: str, keep_payloads: bool = False,
+def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads: bool = False,
                   database: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """What a preset does with a micro-batch: check and parse it once, then write every table and the rejects.
 
     ``keep_payloads`` also writes digests of the payloads among the written
     records.  Typed presets also write the values that don't fit their columns.
     """
-    shredding = Shredding.of(catalog, preset)
+    failures = None
+    if preset.typed:
+        failures = conform.FailedValues(shredding.specs, shredding.parse, ("path", "constant"), conform.XML_SPACE)
     writers = {table: table_writer(preset, table, out, database) for table in preset.tables}
 
     def beside(name: str):
         return lambda df, b: write_batch(df, f"{out}/{name}", b)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stamp = _now_utc()
-        shared = shredding.attach(prepare(inputs.spread_for_parse(batch)))
-        jobs = {t: (lambda d, t=t: shredding.rows(d, t, stamp), writers[t]) for t in preset.tables}
+        shared = shredding.attach(prepare(inputs.spread_for_parse(batch)), _now_utc())
+        jobs = {t: (lambda d, t=t: shredding.rows(d, t), writers[t]) for t in preset.tables}
         if keep_payloads:
             jobs["_payloads"] = (lambda d: shredding.accepted(d).select(F.sha2("value", 256).alias("payload")).distinct(),
                                  beside("_payloads"))
-        if preset.typed:
-            jobs["_failed"] = (lambda d: conform.failed_values(
-                shredding.accepted(d), shredding.parse, shredding.specs, ("path", "constant"), conform.XML_SPACE),
-                beside("_failed"))
+        if failures:
+            jobs["_failed"] = (lambda d: failures.rows(shredding.accepted(d)), beside("_failed"))
         fan_out(shared, batch_id, jobs, prepared_input=True, rejects=beside("_rejects"))
 
     return handle
 
 
-def load_tables(spark: SparkSession, tables_dir: str, preset: Preset, **options) -> tuple[str, list[str]]:
-    """Run a preset's table loads to the end of the stored feed; returns the output folder and table names.
-
-    ``options`` are those of :func:`batch_handler`.
-    """
+def load_tables(spark: SparkSession, tables_dir: str, preset: Preset, shredding: Shredding | None = None,
+                keep_payloads: bool = False) -> tuple[str, list[str]]:
+    """Run a preset's table loads to the end of the stored feed; returns the output folder and table names."""
+    shredding = shredding or Shredding.of(inputs.catalog(spark, tables_dir), preset)
     run = run_folder(spark, preset.name)
     out = f"{run}/tables"
     feed = staged_feed(spark, tables_dir, run, preset.max_records)
-    run_to_end(start(feed, batch_handler(inputs.catalog(spark, tables_dir), preset, out, **options), f"{run}/checkpoint"))
+    run_to_end(start(feed, batch_handler(shredding, preset, out, keep_payloads), f"{run}/checkpoint"))
     return out, list(preset.tables)
 
 
