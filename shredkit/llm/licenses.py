@@ -16,8 +16,7 @@ from shredkit.llm.tables import read
 SENTENCES = {
     "apache2-named": ["licensed under the apache license version 2 0",
                       "licensed under the apache license version 2 0 the license",
-                      "this project is licensed under the apache license version 2 0",
-                      "spdx license identifier apache 2 0"],
+                      "this project is licensed under the apache license version 2 0"],
     "apache2-terms": ["you may not use this file except in compliance with the license",
                       "licensed under the apache license version 2 0 the license you may not use this file except in "
                       "compliance with the license"],
@@ -25,7 +24,7 @@ SENTENCES = {
                            "license is distributed on an as is basis without warranties or conditions of any kind either "
                            "express or implied"],
     "mit-named": ["released under the mit license", "licensed under the mit license", "mit license",
-                  "this project is licensed under the mit license", "spdx license identifier mit"],
+                  "this project is licensed under the mit license"],
     "mit-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
                   "associated documentation files the software to deal in the software without restriction including "
                   "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
@@ -43,12 +42,12 @@ SENTENCES = {
     "bsd-names": ["neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                   "promote products derived from this software without specific prior written permission"],
     "gpl3-named": ["this work is licensed under the gnu general public license version 3",
-                   "licensed under the gnu general public license version 3", "spdx license identifier gpl 3 0 only"],
+                   "licensed under the gnu general public license version 3"],
     "gpl3-grant": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
                    "general public license as published by the free software foundation either version 3 of the license or "
                    "at your option any later version"],
     "gpl2-named": ["this work is licensed under the gnu general public license version 2",
-                   "licensed under the gnu general public license version 2", "spdx license identifier gpl 2 0 only"],
+                   "licensed under the gnu general public license version 2"],
     "gpl2-grant": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
                    "general public license as published by the free software foundation either version 2 of the license or "
                    "at your option any later version"],
@@ -64,6 +63,13 @@ for _code, _name in _CREATIVE_COMMONS.items():
     SENTENCES[f"cc-{_code}-named"] = [
         f"licensed under {_short}", f"this work is licensed under {_short}",
         f"this work is licensed under a creative commons {_name} 4 0 international license"]
+#: Names in SPDX lines of the sentences that name a licence.
+_SPDX = {"apache2-named": ["apache 2 0"], "mit-named": ["mit"], "isc-named": ["isc"], "bsd2-named": ["bsd 2 clause"],
+         "bsd3-named": ["bsd 3 clause"], "mpl2-named": ["mpl 2 0"], "unlicense-named": ["unlicense"],
+         **{f"gpl{n}-named": [f"gpl {n} 0", f"gpl {n} 0 only", f"gpl {n} 0 or later"] for n in (2, 3)},
+         **{f"cc-{code}-named": [f"cc {code.replace('-', ' ')} 4 0"] for code in _CREATIVE_COMMONS}}
+for _identifier, _names in _SPDX.items():
+    SENTENCES.setdefault(_identifier, []).extend(f"spdx license identifier {_name}" for _name in _names)
 
 #: A licence and the sentences that must follow one another for it; any of its rules is enough.
 RULES = [
@@ -72,7 +78,8 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("GPL-3.0", ["gpl3-named"]), ("GPL-3.0", ["gpl3-grant"]), ("GPL-2.0", ["gpl2-named"]), ("GPL-2.0", ["gpl2-grant"]),
-    ("MPL-2.0", ["mpl2-terms"]), ("Unlicense", ["unlicense-terms"]), ("all-rights-reserved", ["rights-reserved"]),
+    ("MPL-2.0", ["mpl2-terms"]), ("Unlicense", ["unlicense-terms"]), ("ISC", ["isc-named"]), ("BSD-2-Clause", ["bsd2-named"]),
+    ("BSD-3-Clause", ["bsd3-named"]), ("MPL-2.0", ["mpl2-named"]), ("Unlicense", ["unlicense-named"]), ("all-rights-reserved", ["rights-reserved"]),
     *[(f"CC-{code.upper()}-4.0", [f"cc-{code}-named"]) for code in _CREATIVE_COMMONS],
 ]
 #: A licence that gives way when the other one, whose rule continues its own, is found too.
@@ -81,13 +88,26 @@ EXTENDED_BY = {"BSD-2-Clause": "BSD-3-Clause"}
 HINTS = ["licens", "permission", "redistribut", "free software", "public domain", "rights reserved", "software foundation"]
 
 
+#: A known sentence runs over at most so many parts that : or ; separate.
+_PARTS = 3
+
+
 def _identifiers(text: Column, breaks: str) -> Column:
-    """Identifiers of the known sentences of a lower-case text, in order; `breaks`: what ends a sentence."""
+    """Identifiers of the known sentences of a lower-case text, in order; `breaks`: what ends a sentence.
+
+    A known sentence may also begin or end at : or ; and may run across them, even if a blank line follows.
+    """
     known = F.create_map(*[F.lit(x) for name, spellings in SENTENCES.items() for s in spellings for x in (s, name)])
-    ended = F.regexp_replace(text, breaks, "\u0001")
-    plain = F.regexp_replace(ended, r"[^\p{L}\p{N}\x01]+", " ")
-    return F.filter(F.transform(F.split(plain, "\u0001"), lambda s: F.try_element_at(known, F.trim(s))),
-                    lambda name: name.isNotNull())
+    parted = F.regexp_replace(text, r"[;:]+(?=\s|$)[^\p{L}\p{N}]*", "\u0002")
+    ended = F.regexp_replace(parted, breaks, "\u0001")
+    plain = F.regexp_replace(ended, r"[^\p{L}\p{N}\x01\x02]+", " ")
+    sentences = F.transform(F.split(plain, "\u0001"), lambda s: F.transform(F.split(s, "\u0002"), lambda part: F.trim(part)))
+
+    def first_known(parts: Column, at: Column) -> Column:
+        return F.coalesce(*[F.try_element_at(known, F.array_join(F.slice(parts, at + 1, n), " ")) for n in range(1, _PARTS + 1)])
+
+    found = F.transform(sentences, lambda parts: F.transform(parts, lambda _, at: first_known(parts, at)))
+    return F.array_compact(F.flatten(found))
 
 
 def _licenses(identifiers: Column) -> Column:
@@ -99,7 +119,8 @@ def _licenses(identifiers: Column) -> Column:
 def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add `licenses` (names in order of the alphabet) and `license_sentences` (identifiers in order) to every row.
 
-    Sentences end at . ! ? before white space and at blank lines or, for single-line notices, at any line break.
+    Sentences end at . ! ? before white space and at lines without letters and digits or, for single-line notices, at
+    any line break.
     Texts without a known licence, null and empty ones have empty lists.  Columns of those names that are already
     there are replaced.
     """
@@ -107,8 +128,8 @@ def scan(documents: DataFrame, text: str = "text") -> DataFrame:
     hinted = F.lit(False)
     for hint in HINTS:
         hinted = hinted | F.contains(low, F.lit(hint))
-    wrapped = _identifiers(low, r"[.!?;:]+(?=\s|$)|\n\s*\n")
-    lines = _identifiers(low, r"[.!?;:]+(?=\s|$)|\n")
+    wrapped = _identifiers(low, r"[.!?]+(?=\s|$)|\n[^\p{L}\p{N}\x02]*\n")
+    lines = _identifiers(low, r"[.!?]+(?=\s|$)|\n")
     none = F.array().cast("array<string>")
     found = documents.drop("license_sentences", "licenses").withColumn(
         "_by", F.when(hinted, F.struct(wrapped.alias("wrapped"), lines.alias("lines"))))

@@ -88,6 +88,54 @@ def test_licenses(spark):
     assert all(any(h in s for h in licenses.HINTS) for known in licenses.SENTENCES.values() for s in known)
 
 
+GPL = """Copyright (C) 2020 A. Writer
+
+This program is free software{0} you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation{1} either version {2} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,"""
+MIT = """Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR"""
+APACHE = """Copyright 2020 A. Writer
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+
+
+def test_licenses_across_colons_and_semicolons(spark):
+    notices = [(GPL.format(":", ",", 3), ["GPL-3.0"]), (GPL.format(";", ";", 2), ["GPL-2.0"]), (MIT, ["MIT"]),
+               (MIT.replace("conditions:\n\n", "conditions: "), ["MIT"]), (APACHE, ["Apache-2.0"]),
+               ("License: " + GPL.format(";", ";", 2).split("\n\n")[1], ["GPL-2.0"])]
+    notices += [("/*\n * " + text.replace("\n", "\n * ") + "\n */\nint a;", names) for text, names in notices]
+    spdx = {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "ISC": "ISC", "BSD-2-Clause": "BSD-2-Clause", "BSD-3-Clause": "BSD-3-Clause",
+            "GPL-2.0-only": "GPL-2.0", "GPL-3.0-or-later": "GPL-3.0", "GPL-2.0+": "GPL-2.0", "MPL-2.0": "MPL-2.0",
+            "Unlicense": "Unlicense", "CC-BY-SA-4.0": "CC-BY-SA-4.0"}
+    notices += [(f"#!/bin/sh\n# SPDX-License-Identifier: {code}\nset -e", [name]) for code, name in spdx.items()]
+    notices += [("Written at: MIT\nLicense terms follow", []), ("License: MIT License", ["MIT"])]
+    found = licenses.scan(frame(spark, [(i, text, None, None) for i, (text, _) in enumerate(notices)])).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: names for i, (_, names) in enumerate(notices)}
+
+
 def test_leaks_find_reordered_items(spark):
     item = words(77, 60).split()
     turned = " ".join(item[40:] + item[20:40] + item[:20])
