@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.llm import grams
-from shredkit.llm.tables import bounded_sample, fold, labelled_sample, read
+from shredkit.llm.tables import bounded_sample, fold, label_weights, labelled_sample, read
 
 ORDERS = (2, 3, 4)
 BITS = 15
@@ -73,11 +73,13 @@ def _text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def train(labelled: DataFrame, limit: int = SAMPLE, size: int = 8, epochs: int = 5, rate: float = 1.0) -> QualityModel:
     """Learn from the columns doc_id, text and label (0 or 1); other labels are ignored, null texts count as empty.
 
-    Up to about `limit` rows of each label are used; their features, not the texts, go to the driver.  Without rows
+    Up to about `limit` rows of each label are used; their features, not the texts, go to the driver.  The log-odds of
+    the classes come from all rows, each counted as often as its `weight` says if there is such a column.  Without rows
     of both labels, every text gets the share of label 1 as its score.
     """
     classes = [labelled.where(F.col("label") == label) for label in (0, 1)]
-    totals = [c.count() for c in classes]
+    counted = label_weights(labelled)
+    totals = [counted[0], counted[1]]
     prior = float(np.log((totals[1] + 0.5) / (totals[0] + 0.5)))
     slot_odds = np.zeros(SLOTS, np.float32)
     if not all(totals):

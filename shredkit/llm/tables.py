@@ -58,11 +58,26 @@ def may_match(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.withColumn("_mark", mark(F.col(key))).join(F.broadcast(marks), "_mark", "left_semi").drop("_mark")
 
 
+def label_weights(labelled: DataFrame) -> dict[int, float]:
+    """How many rows have label 0 and label 1; a row with a `weight` counts as that many."""
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    found = labelled.where(F.col("label").isin(0, 1)).groupBy("label").agg(F.sum(weight).alias("total")).collect()
+    return {0: 0.0, 1: 0.0} | {int(r.label): float(r.total) for r in found}
+
+
+def represented(totals: dict[int, float], sampled: dict[int, float]) -> Column:
+    """How many rows of its label each sampled row stands for."""
+    share = {label: totals[label] / max(1.0, sampled[label]) for label in (0, 1)}
+    return F.when(F.col("label") == 1, F.lit(share[1])).otherwise(F.lit(share[0]))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """The documents of about `limit` labels (doc_id, label) of each value, stored once, for a classifier to learn from.
 
-    Labels are chosen before the documents are read, so only the chosen texts are moved.
+    Labels are chosen before the documents are read, so only the chosen texts are moved.  Column `weight` tells how many
+    labels of its value each row stands for, so that the classes keep their true shares.
     """
     chosen = [bounded_sample(labels.where(F.col("label") == label), "doc_id", limit) for label in (0, 1)]
     chosen = written(chosen[0].unionByName(chosen[1]), "chosen-labels")
+    chosen = chosen.withColumn("weight", represented(label_weights(labels), label_weights(chosen)))
     return written(may_match(documents.select("doc_id", "text"), "doc_id", chosen).join(chosen, "doc_id"), "labelled-sample")

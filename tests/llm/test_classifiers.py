@@ -1,11 +1,12 @@
 """Language, quality and toxicity: held-out accuracy, and defined results for odd rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from rows import frame, odd_rows, words
 
 from shredkit.llm import language, quality, toxicity
-from shredkit.llm.tables import fold
+from shredkit.llm.tables import fold, labelled_sample
 
 
 def labelled(spark, rows):
@@ -44,6 +45,14 @@ def test_quality_held_out(spark):
     assert sum((r.score >= 0.3) == bool(r.label) for r in found) >= 0.95 * len(found)
 
 
+def test_quality_prior_does_not_depend_on_the_sample(spark):
+    docs = labelled(spark, [(i, words(i, 20), int(i % 10 > 0)) for i in range(600)])
+    sample = labelled_sample(docs.drop("label"), docs.drop("text"), 40)
+    assert sample.count() < 150
+    assert quality.train(sample, epochs=1).prior_odds == pytest.approx(quality.train(docs, 40, epochs=1).prior_odds)
+    assert quality.train(sample, epochs=1).prior_odds == pytest.approx(np.log(540.5 / 60.5))
+
+
 def test_quality_odd_rows(spark):
     docs = frame(spark, odd_rows())
     model = quality.train(docs.withColumn("label", (F.col("doc_id") % 2).cast("int")), epochs=2)
