@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.llm.tables import bounded_sample, fold, labelled_sample, read, written
+from shredkit.llm.tables import bounded_sample, fold, label_weights, labelled_sample, read, represented, written
 
 #: General insults; those that learning finds too get the learned weight.
 INSULTS = [
@@ -115,13 +115,17 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, limit: int = SAMPLE, entries: int = 500) -> ToxicityModel:
     """Learn from the columns doc_id, text and label (1: toxic, 0: not); other labels and null texts are ignored.
 
-    Up to about `limit` rows of each label are used, and at most `entries` stems are learned.  Without rows of both
-    labels, the built-in lexicon and curve are used as they are.
+    Up to about `limit` rows of each label are used, and at most `entries` stems are learned.  The curve is fitted to the
+    shares that the labels have in all rows, each counted as often as its `weight` says if there is such a column.
+    Without rows of both labels, the built-in lexicon and curve are used as they are.
     """
     model = ToxicityModel({folded(word).rstrip(): INSULT_WEIGHT for word in INSULTS}, HARMLESS)
-    labelled = labelled.where(F.col("text").isNotNull()).select("doc_id", "text", "label")
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
+    labelled = labelled.where(F.col("text").isNotNull()).select("doc_id", "text", "label", weight.alias("weight"))
     classes = [bounded_sample(labelled.where(F.col("label") == label), "doc_id", limit) for label in (0, 1)]
-    sample = classes[0].unionByName(classes[1]).dropDuplicates(["text"])
+    sample = classes[0].unionByName(classes[1])
+    weight = represented(label_weights(labelled), label_weights(sample.drop("weight")))
+    sample = sample.dropDuplicates(["text"]).withColumn("weight", weight)
     counts = written(sample.select("text", "label").mapInArrow(_stem_counts, "stem string, toxic long, other long")
                      .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")), "toxic-stems")
     words = counts.where("stem = ''").first()
@@ -146,14 +150,15 @@ def train(labelled: DataFrame, limit: int = SAMPLE, entries: int = 500) -> Toxic
 
 
 def _fit_curve(model: ToxicityModel, sample: DataFrame) -> None:
-    """Logistic regression of the label on the severity, by Newton's method."""
-    rows = np.array(_with_severity(sample, model, "text").select("severity", "label").collect(), float)
+    """Logistic regression of the label on the severity, by Newton's method; a row counts as often as its weight says."""
+    rows = np.array(_with_severity(sample, model, "text").select("severity", "label", "weight").collect(), float)
+    weight = rows[:, 2]
     x = np.column_stack([rows[:, 0], np.ones(len(rows))])
     at = np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        curvature = x.T @ (x * (p * (1 - p))[:, None]) + 0.05 * np.eye(2)
-        at += np.linalg.solve(curvature, x.T @ (rows[:, 1] - p) - 0.05 * at)
+        curvature = x.T @ (x * (weight * p * (1 - p))[:, None]) + 0.05 * np.eye(2)
+        at += np.linalg.solve(curvature, x.T @ (weight * (rows[:, 1] - p)) - 0.05 * at)
     if at[0] > 0:
         model.slope, model.offset = float(at[0]), float(at[1])
 

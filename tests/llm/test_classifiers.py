@@ -74,6 +74,15 @@ def test_toxicity_learns_stems_and_folds_spellings(spark):
     assert sum((r.score >= 0.7) == bool(r.label) for r in held) >= 0.95 * len(held)
 
 
+def test_toxicity_scores_keep_the_share_of_toxic_texts(spark):
+    # "zorb" stands for an insult; a third of the texts that hold it are toxic
+    docs = labelled(spark, [(i, words(i, 30) + (" zorb" if i % 10 == 0 or i % 5 == 1 else ""), int(i % 10 == 0))
+                            for i in range(3000)])
+    for sample in (labelled_sample(docs.drop("label"), docs.drop("text"), 280), docs):
+        found = toxicity.score(docs.where("text like '% zorb'"), toxicity.train(sample, 280)).agg(F.avg("score")).first()[0]
+        assert found == pytest.approx(1 / 3, abs=0.05)
+
+
 @pytest.mark.parametrize("text, toxic", [
     ("you idiot", True), ("you 1D10T", True), ("you іdiоt", True), ("what an ïdiöt you are", True),
     ("put it into the trash can", False), ("an epidiotic word", False), ("", False), (None, False)])
