@@ -41,11 +41,14 @@ _MARGIN = 0.15
 _SETS = "row long, doc_id long, digest binary, paths array<long>, sketch binary, shingles binary"
 
 
-def _choose(shingles: np.ndarray, path: np.ndarray, threshold: float) -> np.ndarray:
-    """Along each given path, the next steps: hashes of the shingles that the set samples there."""
+def _choose(shingles: np.ndarray, path: np.ndarray, threshold: float, steps: float = 1.0) -> np.ndarray:
+    """Along each given path, the next steps: hashes of the shingles that the set samples there.
+
+    Two sets at the threshold are expected to have at least `steps` of them in common.
+    """
     mixed = (shingles[None, :] ^ path[:, None]) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    chance = min(1.0, 1 / (threshold * len(shingles)))
+    chance = min(1.0, steps / (threshold * len(shingles)))
     return mixed[(mixed >> np.uint64(11)) < np.uint64(chance * (1 << 53))]
 
 
@@ -186,11 +189,22 @@ def _dealt(members: DataFrame) -> DataFrame:
     return members.repartition("path", "pair").sortWithinPartitions("path", "pair")
 
 
-def _next_steps(threshold: float):
+def _split_steps(runs: int, recall: float, splits: int) -> float:
+    """How many steps two texts must be expected to share where a large bucket is first split, to reach the recall.
+
+    A pair may meet in large buckets only, and each split can part it.  Later splits sample one shared step.
+    """
+    stays = 1.0
+    for _ in range(splits - 1):
+        stays = 1 - math.exp(-stays)
+    return max(1.0, -math.log(1 + math.log(1 - recall) / runs) / stays)
+
+
+def _next_steps(threshold: float, steps: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = [_choose(np.frombuffer(shingles, np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15),
-                             np.array([path], np.int64).view(np.uint64), threshold).view(np.int64)
+                             np.array([path], np.int64).view(np.uint64), threshold, steps).view(np.int64)
                      for path, shingles in zip(batch.column("path").to_pylist(), batch.column("shingles").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("row").to_numpy(), [len(p) for p in paths])),
@@ -199,10 +213,10 @@ def _next_steps(threshold: float):
     return run
 
 
-def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: int, splits: int) -> DataFrame:
+def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: int, splits: int, steps: float) -> DataFrame:
     """Links (a, b) that join all texts which some bucket shows to be about as similar as the threshold.
 
-    `members`: row and path of all texts' first steps.
+    `members`: row and path of all texts' first steps; `steps`: shared steps to expect at the first split.
     """
     found = None
     for split in range(splits + 1):
@@ -215,7 +229,7 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: in
         if split == splits or not large.take(1):
             break
         members = written(large.join(may_match(sets.select("row", "shingles"), "row", large), "row")
-                          .select("path", "row", "shingles").mapInArrow(_next_steps(threshold), "row long, path long"), "paths")
+                          .select("path", "row", "shingles").mapInArrow(_next_steps(threshold, 1.0 if split else steps), "row long, path long"), "paths")
     return found
 
 
@@ -228,15 +242,16 @@ def similarity_classes(documents: DataFrame, threshold: float = THRESHOLD, recal
     its smallest doc_id.  n_links: number of other texts linked to the document's own; n_copies: documents with its text,
     itself included.  Null texts and texts without words are never linked and are classes of their own.
     """
-    # Two texts at the threshold miss each other in one run with a chance of at most 1/e.
-    runs = max(1, math.ceil(-math.log(1 - recall)))
+    # Two texts at the threshold miss each other in one run with a chance of at most 1/e.  One more run than that takes
+    # leaves room for pairs that splits part.
+    runs = math.ceil(-math.log(1 - recall)) + 1
     sets = written(documents.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
                    .mapInArrow(_sets(runs, threshold), _SETS), "shingle-sets")
     filled = sets.where(F.length("shingles") > 0)
     copies = written(filled.groupBy("digest").agg(F.min("row").alias("text"), F.count(F.lit(1)).alias("n_copies")), "texts")
     first_steps = written(filled.select("row", "paths").join(copies.select(F.col("text").alias("row")), "row", "left_semi")
                           .select("row", F.explode("paths").alias("path")), "first-steps")
-    groups = components(_candidates(first_steps, sets, threshold, block, splits))
+    groups = components(_candidates(first_steps, sets, threshold, block, splits, _split_steps(runs, recall, splits)))
     groups = groups.select(F.col("component").alias("path"), F.col("node").alias("row"))
     members = written(_in_blocks(groups, groups.groupBy("path").agg(F.count(F.lit(1)).alias("size")), block), "groups")
     compared = written(_dealt(members.join(may_match(sets.select("row", "shingles"), "row", members), "row"))

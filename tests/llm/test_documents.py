@@ -185,6 +185,19 @@ def test_similar_texts(spark, limits):
     assert Counter((x.doc_id, x.class_id, x.n_links) for x in found) == similar_by_pairs(rows)
 
 
+def test_similar_texts_of_shared_passages(spark):
+    r, rows = random.Random(4), []
+    passages = [words(500 + i, 20) for i in range(36)]
+    for pair in range(400):
+        text = " ".join(passages[i] for i in sorted(r.sample(range(36), 12))).split()
+        rows += [(2 * pair, " ".join(text), None, None), (2 * pair + 1, " ".join(text[:196]), None, None)]
+    expected = similar_by_pairs(rows)
+    found = Counter((x.doc_id, x.class_id, x.n_links)
+                    for x in similar.similarity_classes(frame(spark, rows), block=25).collect())
+    assert sum(n for (_, _, links), n in expected.items() if links) >= 780
+    assert (expected - found).total() <= 2  # one pair
+
+
 def test_similar_empty_table(spark):
     assert similar.similarity_classes(frame(spark, [])).count() == 0
 
