@@ -7,6 +7,7 @@ scored a block at a time: each n-gram looks up its log-probability and the value
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,15 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.llm import grams
-from shredkit.llm.tables import bounded_sample, fold, read
+from shredkit.llm.tables import fold, read, sampled_by, written
 
 ORDERS = (2, 3, 4)
 BITS = 14
 UNKNOWN = "und"
 #: ASCII capitals count as small letters; all else stays.
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-#: Tasks that count n-grams; each sends one fixed-size row per language to the driver.
+#: Tasks that count n-grams; each sends one row per language to the driver, of a limited size.
 _COUNTING_TASKS = 12
+#: Texts of each language that are learned from, at most about.
+SAMPLE = 1500
 
 
 @dataclass
@@ -39,7 +42,6 @@ class LanguageModel:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
-    texts: dict[str, int] = {}
     for batch in batches:
         language = np.array(batch.column("lang").to_pylist(), object)
         for data, bounds, rows in grams.blocks(batch.column("text")):
@@ -52,29 +54,29 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if name not in counts:
                         counts[name] = np.zeros((len(ORDERS), 1 << BITS), np.int64)
                     counts[name][k] += np.bincount(slot[a:b], minlength=1 << BITS)
-        for name in language:
-            texts[name] = texts.get(name, 0) + 1
     names = sorted(counts)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.string()), pa.array([texts[x] for x in names], pa.int64()),
-         pa.array([counts[x].tobytes() for x in names], pa.binary())], ["lang", "texts", "counts"])
+        [pa.array(names, pa.string()), pa.array([zlib.compress(counts[x].tobytes(), 1) for x in names], pa.binary())],
+        ["lang", "counts"])
 
 
-def train(labelled: DataFrame, limit: int = 6000) -> LanguageModel:
+def train(labelled: DataFrame, limit: int = SAMPLE) -> LanguageModel:
     """Learn from the columns doc_id, text and lang; rows without text or language are ignored.
 
-    About `limit` rows are used.  A language that the sample misses isn't learned.
+    Up to about `limit` rows of each language are used, so rare languages are learned too.  How frequent a language is
+    comes from all rows.
     """
-    rows = bounded_sample(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), "doc_id", limit)
-    found = (rows.select("text", "lang").repartition(_COUNTING_TASKS)
-             .mapInArrow(_count_grams, "lang string, texts long, counts binary").collect())
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text", "lang")
+    totals = written(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("total")), "languages")
+    found = (sampled_by(rows, "lang", totals, "doc_id", limit).select("text", "lang").repartition(_COUNTING_TASKS)
+             .mapInArrow(_count_grams, "lang string, counts binary").collect())
     languages = sorted({r.lang for r in found})
     counts = np.zeros((len(ORDERS), len(languages), 1 << BITS))
-    texts = np.zeros(len(languages))
+    total = {r.lang: r.total for r in totals.collect()}
+    texts = np.array([total[name] for name in languages], float)
     for r in found:
         at = languages.index(r.lang)
-        counts[:, at] += np.frombuffer(r.counts, np.int64).reshape(len(ORDERS), -1)
-        texts[at] += r.texts
+        counts[:, at] += np.frombuffer(zlib.decompress(r.counts), np.int64).reshape(len(ORDERS), -1)
     smoothed = counts + 0.1
     return LanguageModel(languages, np.log(texts / max(1, texts.sum())),
                          np.log(smoothed / smoothed.sum(2, keepdims=True)).astype(np.float32))

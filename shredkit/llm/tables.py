@@ -44,6 +44,13 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def sampled_by(rows: DataFrame, group: str, totals: DataFrame, key: str, limit: int) -> DataFrame:
+    """Up to about `limit` rows of each group, chosen by a hash of `key`; `totals`: each group's number of rows, `total`."""
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30))
+    share = F.lit(float(limit)) / F.col("total")
+    return rows.join(F.broadcast(totals), group).where(place < share * (1 << 30)).drop("total")
+
+
 def mark(*key: Column) -> Column:
     """A key's hash, taken modulo a fixed number, so that a set of marks is small enough to broadcast."""
     return F.pmod(F.xxhash64(*key), F.lit(1 << 19)).cast("int")

@@ -21,6 +21,14 @@ def test_language_held_out(spark):
     assert found and all(r.lang_pred == r.lang and 0.5 < r.score <= 1 for r in found)
 
 
+def test_language_learns_rare_languages(spark):
+    docs = frame(spark, [(i, words(i, 12, kind), kind, "s") for i in range(1200) for kind in ["aa" if i % 400 else "bb"]])
+    model = language.train(docs, 30)
+    assert model.languages == ["aa", "bb"]
+    assert np.exp(model.prior) == pytest.approx([1197 / 1200, 3 / 1200])
+    assert language.identify(docs, model).where("lang <> lang_pred").count() == 0
+
+
 def test_language_odd_rows(spark):
     docs = frame(spark, odd_rows())
     found = language.identify(docs, language.train(docs))
