@@ -1,7 +1,7 @@
 """Hashed byte and word n-grams of whole Arrow text columns, computed in numpy without a Python loop over characters.
 
-Texts are taken in blocks of whole texts that fit the processor's cache.  A text longer than a block is cut at fixed
-distances from its own start, so what a text yields never depends on its neighbours; only the few n-grams that span
+Texts are taken in blocks of whole texts that fit the processor's cache.  A text longer than a block is cut at white
+space, at places that depend on nothing but the text.  So words stay whole, and only the few n-grams of bytes that span
 such a cut are left out.
 """
 
@@ -37,9 +37,13 @@ def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         if end - start <= BLOCK:
             yield data[start:end], bounds[row:after + 1] - start, np.arange(row, after)
         else:
-            for at in range(start, end, BLOCK):
-                piece = data[at:min(end, at + BLOCK)]
+            while start < end:
+                piece = data[start:min(end, start + BLOCK)]
+                if start + BLOCK < end:
+                    spaces = np.flatnonzero(piece <= 32)  # a single word longer than a block has to be cut
+                    piece = piece[:spaces[-1] + 1] if len(spaces) else piece
                 yield piece, np.array([0, len(piece)]), np.array([row])
+                start += len(piece)
         row = after
 
 
@@ -101,16 +105,18 @@ def range_sums(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nd
 
 #: Punctuation and control characters separate plain words; bytes of letters outside ASCII are part of them.
 _PLAIN = np.array([b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
+_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in _PLAIN], np.uint8)
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def plain_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts without punctuation, and where each text begins in them.
 
-    Lower case is up to the caller.
+    `lower` puts A-Z in lower case; anything more is up to the caller.
     """
+    plain = _LOWER if lower else _PLAIN
     found, counts = [], np.zeros(len(texts), np.int64)
     for data, bounds, rows in blocks(texts):
-        hashes, before = words(_PLAIN[data], bounds)
+        hashes, before = words(plain[data], bounds)
         found.append(hashes)
         counts[rows] += np.diff(before)
     return np.concatenate([*found, np.empty(0, np.uint64)]), np.concatenate([[0], np.cumsum(counts)])

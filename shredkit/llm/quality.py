@@ -29,6 +29,8 @@ SLOTS = (len(ORDERS) + 2 << BITS) + 1
 KINDS = len(ORDERS) + 3
 #: Texts of each label that are learned from, at most about.
 SAMPLE = 1500
+#: A row of a rare label moves the model at most this many times as far as one of two equal classes.
+MOST_BALANCE = 3.0
 
 
 @dataclass
@@ -70,7 +72,7 @@ def _text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             ["label", "slots", "weights"])
 
 
-def train(labelled: DataFrame, limit: int = SAMPLE, size: int = 8, epochs: int = 5, rate: float = 1.0) -> QualityModel:
+def train(labelled: DataFrame, limit: int = SAMPLE, size: int = 8, epochs: int = 5, rate: float = 0.3) -> QualityModel:
     """Learn from the columns doc_id, text and label (0 or 1); other labels are ignored, null texts count as empty.
 
     Up to about `limit` rows of each label are used; their features, not the texts, go to the driver.  The log-odds of
@@ -89,7 +91,7 @@ def train(labelled: DataFrame, limit: int = SAMPLE, size: int = 8, epochs: int =
             .mapInArrow(_text_features, "label int, slots binary, weights binary").collect())
     rows = sorted((r.slots, r.weights, r.label) for r in rows)  # the same order, and so the same model, in every run
     labels = np.array([r[2] for r in rows])
-    balance = len(rows) / 2 / np.bincount(labels, minlength=2)
+    balance = np.minimum(len(rows) / 2 / np.bincount(labels, minlength=2), MOST_BALANCE)
     random = np.random.default_rng(7)
     vectors = random.uniform(-1 / size, 1 / size, (SLOTS, size)).astype(np.float32)
     layer = np.zeros((size, 2), np.float32)
@@ -107,7 +109,10 @@ def train(labelled: DataFrame, limit: int = SAMPLE, size: int = 8, epochs: int =
             layer -= np.outer(mean, error)
             # Divided by its length, the step moves short and long documents alike.
             vectors[slot] = own - (weight / np.sqrt(weight @ weight))[:, None] * to_mean
-    return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), prior)
+    slot_odds = vectors @ (layer[:, 1] - layer[:, 0])
+    if not np.isfinite(slot_odds).all():
+        raise ArithmeticError("training diverged; lower the rate")
+    return QualityModel(slot_odds, prior)
 
 
 def score(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:

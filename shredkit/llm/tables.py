@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shredkit.operators.checkpoints import checkpoint_root
@@ -65,6 +65,16 @@ def may_match(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.withColumn("_mark", mark(F.col(key))).join(F.broadcast(marks), "_mark", "left_semi").drop("_mark")
 
 
+def first_ranked(rows: DataFrame, group: list[str], order: list[Column], spread: str, limit: int) -> DataFrame:
+    """The first `limit` rows of each group in the given order, with their place from 1 as `rank`.
+
+    Groups are first cut down in parts, told apart by a hash of the column `spread`, so that no task gets all rows of one.
+    """
+    parts = Window.partitionBy(*group, F.pmod(F.xxhash64(spread), F.lit(64))).orderBy(*order)
+    rows = rows.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= limit).drop("rank")
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= limit)
+
+
 def label_weights(labelled: DataFrame) -> dict[int, float]:
     """How many rows have label 0 and label 1; a row with a `weight` counts as that many."""
     weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
