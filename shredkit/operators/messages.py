@@ -42,8 +42,8 @@ def usable_or_blank(prepared: DataFrame) -> DataFrame:
 
 
 def once(df: DataFrame) -> DataFrame:
-    """One row per broker position; a stream knows copies again for as long as its watermark allows."""
-    return df.dropDuplicatesWithinWatermark(RECORD_KEY) if df.isStreaming else df.dropDuplicates(RECORD_KEY)
+    """One row per broker position."""
+    return df.dropDuplicates(RECORD_KEY)
 
 
 def rejected(prepared: DataFrame) -> DataFrame:

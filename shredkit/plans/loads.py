@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shredkit.operators import conform, linked
 from shredkit.operators.compact import CompactParse, compact_columns
 from shredkit.operators.literal import SharedParse, literal_columns
-from shredkit.operators.messages import once, prepare, usable, usable_or_blank
+from shredkit.operators.messages import prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import after_committed, keyed_text
 from shredkit.plans import inputs
 from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
@@ -33,13 +33,12 @@ from shredkit.sources.catalog import ColumnSpec
 from shredkit.streaming import stateful
 from shredkit.streaming.driver import run_folder, run_to_end, start
 from shredkit.streaming.fanout import TableWriter, fan_out
-from shredkit.streaming.stateful import LATE_TOLERANCE
 
 
-def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int, in_time_order: bool = False) -> DataFrame:
+def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int) -> DataFrame:
     """The broker records as a file stream of micro-batches of at most ``max_records`` records."""
     inbox = f"{run}/inbox"
-    stage_records(inputs.records(spark, tables_dir), inbox, max_records, in_time_order)
+    stage_records(inputs.records(spark, tables_dir), inbox, max_records)
     return stream_records(spark, inbox, max_files_per_trigger=1)
 
 
@@ -223,15 +222,17 @@ def linked_tables_load(spark, tables_dir):
     run = run_folder(spark, "linked_tables")
     out = f"{run}/tables"
     columns = linked.LinkedTables(inputs.catalog(spark, tables_dir))
-    feed = staged_feed(spark, tables_dir, run, 5_000, in_time_order=True)
+    feed = staged_feed(spark, tables_dir, run, 5_000)
+    seen = stateful.SeenPositions(spark, f"{run}/positions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        shared = columns.attach(prepare(inputs.spread_for_parse(batch)))
+        shared = columns.attach(seen.fresh(prepare(inputs.spread_for_parse(batch)), batch_id))
         jobs = {t: (lambda d, t=t: columns.rows(d, t), lambda df, b, t=t: write_batch(df, f"{out}/{t}", b))
                 for t in linked.PARENTS}
         fan_out(shared, batch_id, jobs, prepared_input=True, rejects=lambda df, b: write_batch(df, f"{out}/_rejects", b))
+        seen.add(batch, batch_id)
 
-    run_to_end(start(once(feed.withWatermark("timestamp", LATE_TOLERANCE)), handle, f"{run}/checkpoint"))
+    run_to_end(start(feed, handle, f"{run}/checkpoint"))
     return linked.link_report({t: read_table(spark, f"{out}/{t}") for t in linked.PARENTS})
 
 
@@ -325,27 +326,32 @@ def processing_stamps(spark, tables_dir):
     return read_table(spark, f"{run}/stamps").drop("batch_id")
 
 
-def _stateful(spark, tables_dir, name, view, key):
+def _kept(spark: SparkSession, tables_dir: str, name: str, view: stateful.View) -> DataFrame:
     run = run_folder(spark, name)
-    feed = staged_feed(spark, tables_dir, run, 5_000, in_time_order=True)
-    out = f"{run}/updates"
-    q = (view(feed).writeStream.outputMode("update").foreachBatch(lambda df, b: write_batch(df, out, b))
-         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
-    run_to_end(q)
-    return stateful.latest_per_key(read_table(spark, out), key)
+    kept = stateful.KeptView(spark, run, view)
+    feed = staged_feed(spark, tables_dir, run, 5_000)
+    run_to_end(start(feed, lambda batch, b: kept.handle(inputs.spread_for_parse(batch), b), f"{run}/checkpoint"))
+    return kept.after()
 
 
 def latest_card_state_stream(spark, tables_dir):
-    """Current row per card, upserted by every micro-batch; late or older versions never win."""
-    return _stateful(spark, tables_dir, "card_state", stateful.card_state, ["PSLZ_ID"])
+    """Current row per card, merged into a card table by every micro-batch; late or older versions never win."""
+    return _kept(spark, tables_dir, "card_state", stateful.CARD_STATE)
 
 
 def event_occurrences_stream(spark, tables_dir):
     """Streaming count of records and payloads per event id, with first arrival."""
-    return stateful.event_occurrences(_stateful(spark, tables_dir, "occurrences", stateful.payload_occurrences,
-                                                ["EVENT_ID", "day", "payload"]))
+    return _kept(spark, tables_dir, "occurrences", stateful.EVENT_OCCURRENCES)
 
 
 def sender_hourly_counts_stream(spark, tables_dir):
-    """Streaming hourly event and record counts per sending hub, late records up to 24 hours."""
-    return _stateful(spark, tables_dir, "hourly", stateful.sender_hourly_counts, ["sender", "window_start"])
+    """Streaming hourly event and record counts per sending hub, however late records come."""
+    return _kept(spark, tables_dir, "hourly", stateful.SENDER_HOURLY_COUNTS)
+
+
+def lost_offsets_stream(spark, tables_dir):
+    """The ranges of offsets that a stream over the feed never received; late records shrink or split them."""
+    run = run_folder(spark, "lost_offsets")
+    seen = stateful.SeenPositions(spark, f"{run}/positions")
+    run_to_end(start(staged_feed(spark, tables_dir, run, 5_000), seen.add, f"{run}/checkpoint"))
+    return seen.lost(inputs.committed_offsets(spark, tables_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from shredkit.operators import cards, coverage, monitoring, normalized, track_event
+from shredkit.operators import cards, coverage, monitoring, normalized, positions, track_event
 from shredkit.plans import inputs
 from shredkit.sources.catalog import read_catalog
 
@@ -157,6 +157,12 @@ def partition_backlog(spark, tables_dir):
     return monitoring.backlog(inputs.records(spark, tables_dir), inputs.committed_offsets(spark, tables_dir))
 
 
+def lost_offset_ranges(spark, tables_dir):
+    """Ranges of offsets that are missing from the stored feed, with the record times around them."""
+    return positions.lost_ranges(positions.received(inputs.records(spark, tables_dir)),
+                                 inputs.committed_offsets(spark, tables_dir))
+
+
 def archive_raw_payloads(spark, tables_dir):
     """Every payload as unparsed text for the raw archive."""
     return inputs.records(spark, tables_dir).select(F.col("value").cast("string").alias("XMLSTRING"))
