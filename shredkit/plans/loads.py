@@ -226,7 +226,7 @@ def linked_tables_load(spark, tables_dir):
     seen = stateful.SeenPositions(spark, f"{run}/positions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        shared = columns.attach(seen.fresh(prepare(inputs.spread_for_parse(batch)), batch_id))
+        shared = columns.attach(seen.fresh(prepare(inputs.spread_for_parse(batch)), batch_id, batch))
         jobs = {t: (lambda d, t=t: columns.rows(d, t), lambda df, b, t=t: write_batch(df, f"{out}/{t}", b))
                 for t in linked.PARENTS}
         fan_out(shared, batch_id, jobs, prepared_input=True, rejects=lambda df, b: write_batch(df, f"{out}/_rejects", b))
