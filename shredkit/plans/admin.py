@@ -16,8 +16,7 @@ from shredkit.streaming.driver import run_folder
 def create_target_tables(spark: SparkSession, tables_dir: str, namespace: str = "shredkit_targets") -> DataFrame:
     """Create the namespace and the empty target tables; returns the declared columns with Spark types."""
     catalog_df = read_catalog(spark, inputs.table_path(tables_dir, "column_paths"))
-    conform.create_target_tables(spark, inputs.catalog(spark, tables_dir), namespace,
-                                 location=run_folder(spark, "targets"))
+    loads.target_tables(spark, inputs.catalog(spark, tables_dir), namespace, run_folder(spark, "targets"))
     return conform.target_columns(catalog_df)
 
 

@@ -26,6 +26,7 @@ from shredkit.operators.messages import prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import after_committed, keyed_text
 from shredkit.plans import inputs
 from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
+from shredkit.sinks.batch_tables import BatchTables
 from shredkit.sinks.files import read_table, stage_records, write_batch
 from shredkit.sinks.jdbc import append_jdbc, jdbc_options
 from shredkit.sources.broker import kafka_stream, stream_records
@@ -42,6 +43,10 @@ def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int
     return stream_records(spark, inbox, max_files_per_trigger=1)
 
 
+def new_namespace(name: str) -> str:
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def _now_utc() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -115,10 +120,19 @@ def live_load(spark: SparkSession, tables_dir: str, preset: Preset, servers: str
     return start(feed, handle, f"{checkpoint}/progress", available_now=False)
 
 
+def target_tables(spark: SparkSession, catalog: dict[str, list[ColumnSpec]], namespace: str, location: str) -> BatchTables:
+    """The declared tables of a namespace, created empty where they are missing."""
+    tables = BatchTables(spark, namespace, {name: conform.table_schema(specs) for name, specs in sorted(catalog.items())}, location)
+    tables.create()
+    return tables
+
+
 def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads: bool = False,
-                  database: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
+                  database: dict[str, str] | None = None, targets: BatchTables | None = None) -> Callable[[DataFrame, int], None]:
     """What a preset does with a micro-batch: check and parse it once, then write every table and the rejects.
 
+    With ``targets`` the rows go to these tables, all at once, and a batch that they already show is not written again.
+
     ``keep_payloads`` also writes digests of the payloads among the written
     records.  Typed presets also write the values that don't fit their columns.
     """
@@ -131,14 +145,20 @@ def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads:
         return lambda df, b: write_batch(df, f"{out}/{name}", b)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if targets and targets.is_finished(batch_id):
+            return
+        load = targets.new_load(batch_id) if targets else ""
         shared = shredding.attach(prepare(inputs.spread_for_parse(batch)), _now_utc())
-        jobs = {t: (lambda d, t=t: shredding.rows(d, t), writers[t]) for t in preset.tables}
+        into = {t: lambda df, b, t=t: targets.write(df, t, load) for t in preset.tables} if targets else writers
+        jobs = {t: (lambda d, t=t: shredding.rows(d, t), into[t]) for t in preset.tables}
         if keep_payloads:
             jobs["_payloads"] = (lambda d: shredding.accepted(d).select(F.sha2("value", 256).alias("payload")).distinct(),
                                  beside("_payloads"))
         if failures:
             jobs["_failed"] = (lambda d: failures.rows(shredding.accepted(d)), beside("_failed"))
         fan_out(shared, batch_id, jobs, prepared_input=True, rejects=beside("_rejects"))
+        if targets:
+            targets.finish(batch_id, load)
 
     return handle
 
@@ -200,13 +220,21 @@ def all_tables_load(spark, tables_dir):
     return table_counts(spark, *load_tables(spark, tables_dir, PRESETS["all_tables"], keep_payloads=True))
 
 
-def typed_tables_load(spark, tables_dir):
-    """The fifteen domain tables in their declared types; rows, filled and failed values per column."""
+def typed_tables_load(spark: SparkSession, tables_dir: str, namespace: str | None = None) -> DataFrame:
+    """Fill the created domain tables with typed rows; rows, filled and failed values per column.
+
+    The tables are those of ``namespace``, a new one if none is given.
+    """
     preset = PRESETS["typed_tables"]
-    out, tables = load_tables(spark, tables_dir, preset)
+    catalog = inputs.catalog(spark, tables_dir)
+    run = run_folder(spark, preset.name)
+    targets = target_tables(spark, {t: catalog[t] for t in preset.tables}, namespace or new_namespace(preset.name), f"{run}/targets")
+    out = f"{run}/tables"
+    feed = staged_feed(spark, tables_dir, run, preset.max_records)
+    run_to_end(start(feed, batch_handler(Shredding.of(catalog, preset), preset, out, targets=targets), f"{run}/checkpoint"))
     filled = None
-    for t in tables:
-        df = read_table(spark, f"{out}/{t}").drop("batch_id")
+    for t in preset.tables:
+        df = targets.read(t)
         counts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled")) for c in df.columns])
         per_column = df.agg(F.count(F.lit(1)).alias("rows"), counts.alias("c")).select(
             F.lit(t).alias("target_table"), "rows", F.inline("c"))
