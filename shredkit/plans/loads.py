@@ -23,13 +23,15 @@ from shredkit.operators import conform, linked
 from shredkit.operators.compact import CompactParse, compact_columns
 from shredkit.operators.literal import SharedParse, literal_columns
 from shredkit.operators.messages import prepare, usable, usable_or_blank
-from shredkit.operators.monitoring import after_committed, keyed_text
+from shredkit.operators.monitoring import keyed_text
 from shredkit.plans import inputs
 from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
 from shredkit.sinks.batch_tables import BatchTables
 from shredkit.sinks.files import read_table, stage_records, write_batch
 from shredkit.sinks.jdbc import append_jdbc, jdbc_options
-from shredkit.sources.broker import kafka_stream, stream_records
+from shredkit.sources import landing
+from shredkit.sources.broker import (Positions, committed_positions, from_positions, kafka_stream,
+                                     starting_offsets_json, stream_records)
 from shredkit.sources.catalog import ColumnSpec
 from shredkit.streaming import stateful
 from shredkit.streaming.driver import run_folder, run_to_end, start
@@ -110,12 +112,14 @@ def table_writer(preset: Preset, table: str, folder: str, database: dict[str, st
 
 
 def live_load(spark: SparkSession, tables_dir: str, preset: Preset, servers: str, topics: list[str], checkpoint: str,
-              database: dict[str, str]) -> StreamingQuery:
+              database: dict[str, str], positions: Positions | None = None, partitions: dict[str, int] | None = None) -> StreamingQuery:
     """Start a preset between a broker and a database; it runs until it is stopped and resumes from ``checkpoint``.
 
-    Rejected records are kept in ``_rejects`` below that folder.
+    Rejected records are kept in ``_rejects`` below that folder.  Without a checkpoint the first start is at the given
+    ``positions`` of another stream, if any; ``partitions`` then tells how many each topic has.
     """
-    feed = kafka_stream(spark, kafka_source_options(preset, servers, topics))
+    begin = starting_offsets_json(positions, partitions) if positions else None
+    feed = kafka_stream(spark, kafka_source_options(preset, servers, topics, begin))
     handle = batch_handler(Shredding.of(inputs.catalog(spark, tables_dir), preset), preset, checkpoint, database=database)
     return start(feed, handle, f"{checkpoint}/progress", available_now=False)
 
@@ -294,12 +298,19 @@ def preview_stream(spark: SparkSession, tables_dir: str, name: str | None = None
     return spark.table(name)
 
 
+def ingest_folder(spark: SparkSession, root: str, out: str, checkpoint: str, max_files: int = 1_000) -> DataFrame:
+    """Take in the XML files below ``root`` that earlier runs have not seen; returns all messages taken in so far."""
+    messages = landing.ingest(landing.stream_folder(spark, root, max_files))
+    run_to_end(start(messages, lambda df, b: write_batch(df, out, b), checkpoint))
+    return read_table(spark, out).drop("batch_id")
+
+
 def resume_after_stop(spark, tables_dir):
     """Restart from committed positions: each remaining record delivered once, nothing earlier."""
     run = run_folder(spark, "resume")
     out = f"{run}/delivered"
-    committed = inputs.committed_offsets(spark, tables_dir)
-    feed = after_committed(staged_feed(spark, tables_dir, run, 5_000), committed)
+    positions = committed_positions(inputs.committed_offsets(spark, tables_dir))
+    feed = from_positions(staged_feed(spark, tables_dir, run, 5_000), positions)
     rows = feed.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"),
                        F.xxhash64("value").alias("PK"))
     run_to_end(start(rows, lambda df, b: write_batch(df, out, b), f"{run}/checkpoint"))

@@ -68,7 +68,7 @@ PRESETS = {
 }
 
 
-def kafka_source_options(preset: Preset, servers: str, topics: list[str]) -> dict[str, str]:
+def kafka_source_options(preset: Preset, servers: str, topics: list[str], start: str | None = None) -> dict[str, str]:
     """Kafka options of a preset: several topics as one stream, its start, batch cap and read tasks."""
-    return kafka_options(servers, list(preset.topics) or topics, starting_offsets=preset.start,
+    return kafka_options(servers, list(preset.topics) or topics, starting_offsets=start or preset.start,
                          max_offsets_per_trigger=preset.max_records, min_partitions=preset.read_tasks)

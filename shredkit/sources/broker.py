@@ -6,7 +6,10 @@ timestamp, timestampType), so every job downstream is source-agnostic.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -55,8 +58,32 @@ def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def starting_offsets_json(positions: dict[str, dict[int, int]]) -> str:
-    """Kafka ``startingOffsets`` JSON from per-topic, per-partition next offsets (-2 = earliest)."""
-    import json
+Positions = dict[str, dict[int, int]]
+
+
+def committed_positions(committed: DataFrame) -> Positions:
+    """The next offset of each topic and partition, from a table with one row for each (topic, partition, next_offset)."""
+    positions: Positions = {}
+    for r in committed.select("topic", "partition", "next_offset").where("next_offset IS NOT NULL").distinct().collect():
+        positions.setdefault(r.topic, {})[r.partition] = r.next_offset
+    return positions
 
-    return json.dumps({t: {str(p): o for p, o in parts.items()} for t, parts in positions.items()})
+
+def starting_offsets_json(positions: Positions, partitions: dict[str, int] | None = None) -> str:
+    """Kafka's ``startingOffsets`` for a stream that goes on at the given positions.
+
+    Kafka wants every partition named.  ``partitions`` tells how many each topic has; those without a position start at
+    their first record.
+    """
+    start = {t: {p: -2 for p in range(n)} for t, n in (partitions or {}).items()}
+    for topic, own in positions.items():
+        start.setdefault(topic, {}).update(own)
+    return json.dumps({t: {str(p): o for p, o in sorted(own.items())} for t, own in sorted(start.items())})
+
+
+def from_positions(records: DataFrame, positions: Positions) -> DataFrame:
+    """Stored or streamed records from the given positions on; partitions without a position are read from the start."""
+    rows = [(t, p, o) for t, own in positions.items() for p, o in own.items()]
+    start = records.sparkSession.createDataFrame(rows, "topic string, partition int, _start long")
+    placed = records.join(F.broadcast(start), ["topic", "partition"], "left")  # one row per partition
+    return placed.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))).select(*records.columns)

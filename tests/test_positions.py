@@ -1,5 +1,6 @@
 """Received and lost offsets against brute force, and views kept by streams that get their records in any order."""
 
+import json
 import os
 import random
 from datetime import datetime, timedelta
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shredkit.operators import positions
 from shredkit.plans import inputs, loads, views
+from shredkit.sources.broker import committed_positions, from_positions, starting_offsets_json
 from shredkit.streaming.merged import MergedTable
 from shredkit.streaming.stateful import CARD_STATE, EVENT_OCCURRENCES, SENDER_HOURLY_COUNTS, KeptView, SeenPositions
 
@@ -94,3 +96,14 @@ def test_kept_views_lose_nothing(spark, data_root, tmp_path, view, batch_view):
     expected = batch_view(spark, folder)
     found = KeptView(spark, str(tmp_path), view).after().select(*expected.columns)
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_start_positions_serve_broker_and_stored_feed(spark):
+    committed = spark.createDataFrame([("a", 0, 5), ("a", 0, 5), ("b", 2, 0), ("b", 1, None)], "topic string, partition int, next_offset long")
+    start = committed_positions(committed)
+    assert start == {"a": {0: 5}, "b": {2: 0}}
+    assert json.loads(starting_offsets_json(start, {"a": 2, "b": 1})) == {"a": {"0": 5, "1": -2}, "b": {"0": -2, "2": 0}}
+    records = spark.createDataFrame([(t, p, o) for t in "ab" for p in (0, 1) for o in (4, 5, 6)], "topic string, partition int, offset long")
+    left = {tuple(r) for r in records.collect()} - {("a", 0, 4)}
+    assert {tuple(r) for r in from_positions(records, start).collect()} == left
+    assert from_positions(records, {}).count() == 12

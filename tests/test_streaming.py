@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shredkit.operators.monitoring import after_committed
 from shredkit.plans import inputs, loads, tables, views
+from shredkit.sources.landing import ingest, read_folder
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +30,9 @@ def test_sender_hourly_stream_equals_batch(spark, odd):
 
 def test_resume_delivers_remaining_records_once(spark, odd):
     got = loads.resume_after_stop(spark, odd)
-    recs = after_committed(inputs.records(spark, odd), inputs.committed_offsets(spark, odd))
-    want = recs.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"),
+    starts = inputs.committed_offsets(spark, odd).select("topic", "partition", "next_offset").distinct()
+    recs = inputs.records(spark, odd).join(starts, ["topic", "partition"], "left")
+    want = recs.where("next_offset IS NULL OR offset >= next_offset").select("topic", "partition", "offset", F.col("value").cast("string").alias("value"),
                        F.xxhash64("value").alias("PK"))
     _same(got, want)
 
@@ -47,3 +48,20 @@ def test_five_table_load_counts(spark, odd):
     assert set(counts) == {"CANONICAL_TRACK_EVENT", "PACKAGE_BATCH_CARD_ROUTING_INFORMATION", "MESSAGE_HEADER",
                            "IDENTIFIER", "DETAIL_SOURCE_INFORMATION"}
     assert all(rows == usable for rows, _ in counts.values())
+
+
+def test_folder_stream_equals_stored_listing(spark, small, tmp_path):
+    listing = inputs.landing_files(spark, small)
+    for r in listing.collect():
+        target = tmp_path / "inbox" / r.path.split(":")[-1].strip("/")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r.content)
+    own = F.regexp_replace("path", f"^file:/*{str(tmp_path).strip('/')}/inbox", "")
+    want = ingest(listing.withColumn("path", F.regexp_replace("path", "^[a-z]*:/*", "/"))).drop("modificationTime")
+    _same(ingest(read_folder(spark, str(tmp_path / "inbox"))).withColumn("path", own).drop("modificationTime"), want)
+    out = loads.ingest_folder(spark, str(tmp_path / "inbox"), str(tmp_path / "messages"), str(tmp_path / "progress"), 40)
+    _same(out.withColumn("path", own).drop("modificationTime"), want)
+    (tmp_path / "inbox" / "late").mkdir()
+    (tmp_path / "inbox" / "late" / "one.XML").write_bytes(b"<packageNotification/>")
+    again = loads.ingest_folder(spark, str(tmp_path / "inbox"), str(tmp_path / "messages"), str(tmp_path / "progress"), 40)
+    assert again.count() == want.count() + 1
