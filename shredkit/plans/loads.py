@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shredkit.operators import conform, linked
+from shredkit.operators import conform, linked, reshred
+from shredkit.operators.checkpoints import cut_lineage
 from shredkit.operators.compact import CompactParse, compact_columns
 from shredkit.operators.literal import SharedParse, literal_columns
-from shredkit.operators.messages import prepare, usable, usable_or_blank
+from shredkit.operators.messages import RECORD_KEY, prepare, usable, usable_or_blank
 from shredkit.operators.monitoring import keyed_text
 from shredkit.plans import inputs
 from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
+from shredkit.sinks.archive import RawArchive
 from shredkit.sinks.batch_tables import BatchTables
 from shredkit.sinks.files import read_table, stage_records, write_batch
 from shredkit.sinks.jdbc import append_jdbc, jdbc_options
@@ -38,6 +40,10 @@ from shredkit.streaming.driver import run_folder, run_to_end, start
 from shredkit.streaming.fanout import TableWriter, fan_out
 
 
+#: The raw archive's name among the written tables.
+ARCHIVE = "PLAIN_XML1"
+
+
 def staged_feed(spark: SparkSession, tables_dir: str, run: str, max_records: int) -> DataFrame:
     """The broker records as a file stream of micro-batches of at most ``max_records`` records."""
     inbox = f"{run}/inbox"
@@ -132,10 +138,12 @@ def target_tables(spark: SparkSession, catalog: dict[str, list[ColumnSpec]], nam
 
 
 def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads: bool = False,
-                  database: dict[str, str] | None = None, targets: BatchTables | None = None) -> Callable[[DataFrame, int], None]:
+                  database: dict[str, str] | None = None, targets: BatchTables | None = None,
+                  archive: RawArchive | None = None) -> Callable[[DataFrame, int], None]:
     """What a preset does with a micro-batch: check and parse it once, then write every table and the rejects.
 
     With ``targets`` the rows go to these tables, all at once, and a batch that they already show is not written again.
+    ``archive`` takes in the batch as it came.
 
     ``keep_payloads`` also writes digests of the payloads among the written
     records.  Typed presets also write the values that don't fit their columns.
@@ -158,6 +166,8 @@ def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads:
         if keep_payloads:
             jobs["_payloads"] = (lambda d: shredding.accepted(d).select(F.sha2("value", 256).alias("payload")).distinct(),
                                  beside("_payloads"))
+        if archive:
+            jobs[ARCHIVE] = (lambda d: d.select(*RECORD_KEY, "timestamp", "value"), archive.add)
         if failures:
             jobs["_failed"] = (lambda d: failures.rows(shredding.accepted(d)), beside("_failed"))
         fan_out(shared, batch_id, jobs, prepared_input=True, rejects=beside("_rejects"))
@@ -168,13 +178,19 @@ def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads:
 
 
 def load_tables(spark: SparkSession, tables_dir: str, preset: Preset, shredding: Shredding | None = None,
-                keep_payloads: bool = False) -> tuple[str, list[str]]:
-    """Run a preset's table loads to the end of the stored feed; returns the output folder and table names."""
+                keep_payloads: bool = False, archived: bool = False) -> tuple[str, list[str]]:
+    """Run a preset's table loads to the end of the stored feed; returns the output folder and table names.
+
+    ``archived`` loads also keep the raw payloads, see :class:`shredkit.sinks.archive.RawArchive`.
+    """
     shredding = shredding or Shredding.of(inputs.catalog(spark, tables_dir), preset)
     run = run_folder(spark, preset.name)
     out = f"{run}/tables"
     feed = staged_feed(spark, tables_dir, run, preset.max_records)
-    run_to_end(start(feed, batch_handler(shredding, preset, out, keep_payloads), f"{run}/checkpoint"))
+    archive = RawArchive(spark, f"{out}/{ARCHIVE}") if archived else None
+    if archived:
+        record_paths(spark, out, shredding.specs, 0)
+    run_to_end(start(feed, batch_handler(shredding, preset, out, keep_payloads, archive=archive), f"{run}/checkpoint"))
     return out, list(preset.tables)
 
 
@@ -286,6 +302,53 @@ def folder_table_load(spark, tables_dir):
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
+def archive_raw_payloads(spark, tables_dir):
+    """Every payload as unparsed text, from the archive that a load of status codes fills on the way."""
+    preset = Preset("archived_status_codes", {"ADDITIONAL_STATUS_CODES": "ADDITIONAL_STATUS_CODES"}, "files", max_records=70_000)
+    out, _ = load_tables(spark, tables_dir, preset, archived=True)
+    return RawArchive(spark, f"{out}/{ARCHIVE}").records().select(F.col("value").cast("string").alias("XMLSTRING"))
+
+
+def record_paths(spark: SparkSession, out: str, specs: dict[str, list[ColumnSpec]], version: int) -> None:
+    """Keep the paths that the tables of an archived load were read by."""
+    rows = [(t, s.column_name, s.xml_path) for t, own in specs.items() for s in own]
+    write_batch(spark.createDataFrame(rows, "target_table string, column_name string, xml_path string"), f"{out}/_paths", version)
+
+
+def repair_tables(spark: SparkSession, out: str, preset: Preset, catalog: dict[str, list[ColumnSpec]]) -> DataFrame:
+    """Shred archived payloads again after paths were corrected; returns every value that changed.
+
+    ``out`` is the folder of an archived load, ``catalog`` has the corrected paths.  Batches with changed rows are written
+    anew from the archive, with their old load time, in the tables that are concerned; rows whose values stay are the same
+    as before.  The paths are recorded once all is done, so a run that was cut off can be repeated, and one that follows a
+    finished run finds nothing to change.
+    """
+    archive, recorded = RawArchive(spark, f"{out}/{ARCHIVE}"), read_table(spark, f"{out}/_paths")
+    version = recorded.agg(F.max("batch_id")).first()[0]
+    used = {(r.target_table, r.column_name): r.xml_path for r in recorded.where(F.col("batch_id") == version).collect()}
+    after = {t: catalog[target] for t, target in preset.tables.items()}
+    before = {t: [replace(s, xml_path=used[t, s.column_name]) for s in specs] for t, specs in after.items()}
+    changes = cut_lineage(reshred.changed_values(prepare(inputs.spread_for_parse(archive.payloads())), before, after))
+    tables = sorted(r[0] for r in changes.select("target_table").distinct().collect())
+    batches = archive.positions().join(changes.select("digest").distinct(), "digest", "left_semi").select("batch_id").distinct()
+    shredding = Shredding.of(after, replace(preset, tables={t: t for t in tables})) if tables else None
+    for batch_id in sorted(r.batch_id for r in batches.collect()):
+        stamped = read_table(spark, f"{out}/{tables[0]}").where(F.col("batch_id") == batch_id)
+        stamp = next(s.column_name for s in after[tables[0]] if s.value_kind == "load_time")
+        parsed = shredding.attach(prepare(inputs.spread_for_parse(archive.records(batch_id))), stamped.agg(F.max(stamp)).first()[0])
+        fan_out(parsed, batch_id, {t: (lambda d, t=t: shredding.rows(d, t), table_writer(preset, t, out)) for t in tables},
+                prepared_input=True)
+    record_paths(spark, out, after, version + 1)
+    return changes.drop("digest")
+
+
+def reshred_archive(spark, tables_dir):
+    """Load the fifteen domain tables by the declared paths, correct these, and repair the tables from the archive."""
+    preset = PRESETS["all_tables"]
+    out, _ = load_tables(spark, tables_dir, preset, archived=True)
+    return repair_tables(spark, out, preset, {t: reshred.corrected(specs) for t, specs in inputs.catalog(spark, tables_dir).items()})
+
+
 def preview_stream(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """Decoded, keyed payloads in an in-memory table named ``name`` (for quick inspection only)."""
     preset = PRESETS["preview"]

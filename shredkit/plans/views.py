@@ -161,8 +161,3 @@ def lost_offset_ranges(spark, tables_dir):
     """Ranges of offsets that are missing from the stored feed, with the record times around them."""
     return positions.lost_ranges(positions.received(inputs.records(spark, tables_dir)),
                                  inputs.committed_offsets(spark, tables_dir))
-
-
-def archive_raw_payloads(spark, tables_dir):
-    """Every payload as unparsed text for the raw archive."""
-    return inputs.records(spark, tables_dir).select(F.col("value").cast("string").alias("XMLSTRING"))

@@ -8,7 +8,7 @@ import pytest
 
 from shredkit.operators.conform import TARGET_COLUMNS_SQL
 from shredkit.operators.monitoring import ARCHIVE_RAW_PAYLOADS_SQL, PARTITION_BACKLOG_SQL, REDELIVERED_RECORDS_SQL
-from shredkit.plans import admin, views
+from shredkit.plans import admin, inputs, loads, views
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -45,8 +45,15 @@ def test_target_columns_match_sql(spark, folder):
     assert _norm(got) == _norm(_duck(folder, TARGET_COLUMNS_SQL))
 
 
-def test_archive_row_count(spark, folder):
-    assert views.archive_raw_payloads(spark, folder).count() == len(_duck(folder, ARCHIVE_RAW_PAYLOADS_SQL))
+def test_archive_holds_every_payload_as_it_came(spark, folder):
+    from collections import Counter
+
+    found = Counter(r[0] for r in loads.archive_raw_payloads(spark, folder).collect())
+    expected = Counter(None if r.value is None else bytes(r.value).decode("utf-8", "replace")
+                       for r in inputs.records(spark, folder).select("value").collect())
+    assert found.total() == expected.total() == len(_duck(folder, ARCHIVE_RAW_PAYLOADS_SQL))
+    assert {t: n for t, n in found.items() if t is None or "\ufffd" not in t} == {
+        t: n for t, n in expected.items() if t is None or "\ufffd" not in t}
 
 
 def test_card_lineage_chains_brute_force(spark, folder):
