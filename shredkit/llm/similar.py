@@ -6,6 +6,10 @@ expected to meet in one.  A bucket that is still large is split again in the sam
 small ones are compared text by text.  All this is repeated, each time with other samples, until the target recall is
 reached.
 
+Splitting doesn't part near copies, which may fill a large bucket.  So all its texts are first compared with one of them,
+their leader.  Those that are as similar to it as the threshold leave the bucket: whatever is similar to one of them is
+still so close to the leader that it is joined to it as well.
+
 Buckets are compared by short sketches, and only tell which texts hang together loosely.  Each such group is then
 compared by the full sets, which settles its links and classes exactly.  Large buckets and groups are cut into blocks
 that meet in pairs, one pair a task, and no step writes all pairs of a group: what comes out is a link from each text to
@@ -36,6 +40,8 @@ BLOCK = 1000
 #: How often a large bucket is split before it is cut into blocks instead, which groups of near copies need.
 SPLITS = 2
 _BINS = 128
+#: A pair of blocks is a number: the first block times this, plus the second.
+_PAIR = 1 << 31
 #: Sketches err by a few hundredths; a link is lost if they err by more than this.
 _MARGIN = 0.15
 _SETS = "row long, doc_id long, digest binary, paths array<long>, sketch binary, shingles binary"
@@ -141,6 +147,32 @@ def _compare_sketches(least: float):
     return run
 
 
+def _compare_with_leader(least: float, close: float):
+    """Joins texts to their leader from `close` on; `stays` tells which are less similar than `least`."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, first = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, _BINS)
+                          for c in ("sketch", "leading"))
+            share = ((own == first) & (own > 0)).sum(1) / np.maximum(((own > 0) | (first > 0)).sum(1), 1)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("leader"), batch.column("row"),
+                                              pa.array(share >= close), pa.array(share < least)],
+                                             ["path", "leader", "row", "joined", "stays"])
+
+    return run
+
+
+def _led(large: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Compare the members (path, row) of large buckets with the first of each: path, leader, row, joined and stays."""
+    leaders = written(large.groupBy("path").agg(F.min("row").alias("leader")), "leaders")
+    leading = sets.select(F.col("row").alias("leader"), F.col("sketch").alias("leading"))
+    leading = written(leaders.join(may_match(leading, "leader", leaders), "leader"), "leading-sketches")
+    pairs = large.join(may_match(sets.select("row", "sketch"), "row", large), "row").join(leading, "path")
+    # Two distances of up to 1 - threshold may add up; sketches err by less than the last term.
+    return written(pairs.select("path", "leader", "row", "sketch", "leading").mapInArrow(
+        _compare_with_leader(threshold, 2 * threshold - 1 - 2 * _MARGIN / 3),
+        "path long, leader long, row long, joined boolean, stays boolean"), "led")
+
+
 def _similarities(sets: list[np.ndarray]) -> np.ndarray:
     """Jaccard similarity of all sets, from matrix products over a few thousand shingles at a time."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -165,7 +197,8 @@ def _compare_sets(threshold: float):
             rows, block = group.column("row").to_numpy(), group.column("block").to_numpy()
             alike = _similarities([np.frombuffer(x, np.uint32) for x in group.column("shingles").to_pylist()]) >= threshold - 1e-6
             np.fill_diagonal(alike, False)
-            if block[0] != block[-1] or (block != block[0]).any():
+            first, second = divmod(group.column("pair")[0].as_py(), _PAIR)
+            if first != second:
                 alike &= block[:, None] != block[None, :]  # pairs within a block are compared where it is alone
             label = _first_of_kind(rows, lambda i, others: alike[i, others])
             yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(rows), pa.array(alike.sum(1).astype(np.int64))],
@@ -179,7 +212,7 @@ def _in_blocks(members: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("row"), F.col("blocks").cast("long")).cast("int")
     meets = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(other, F.col("block")).cast("long")
-                                  * F.col("blocks") + F.greatest(other, F.col("block"))))
+                                  * _PAIR + F.greatest(other, F.col("block"))))
     return (members.join(sizes.withColumn("blocks", blocks), "path").withColumn("block", own).withColumn("pair", meets)
             .select("path", "pair", "block", "row"))
 
@@ -219,14 +252,29 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: in
     `members`: row and path of all texts' first steps; `steps`: shared steps to expect at the first split.
     """
     found = None
-    for split in range(splits + 1):
-        sizes = members.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        ready = written(_in_blocks(members, sizes.where(F.col("size") <= block) if split < splits else sizes, block), "buckets")
-        links = (_dealt(ready.join(may_match(sets.select("row", "sketch"), "row", ready), "row"))
-                 .select("path", "pair", "row", "sketch").mapInArrow(_compare_sketches(threshold - _MARGIN), "a long, b long"))
+
+    def add(links: DataFrame) -> None:
+        nonlocal found
         found = links if found is None else found.union(links)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("path").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+
+    for split in range(splits + 1):
+        sizes = written(counted(members), "bucket-sizes")
+        ready = _in_blocks(members, sizes.where(F.col("size") <= block), block)
         large = written(members.join(sizes.where(F.col("size") > block).select("path"), "path"), "large-buckets")
-        if split == splits or not large.take(1):
+        if crowded := bool(large.take(1)):
+            led = _led(large, sets, threshold)
+            add(led.where("joined AND row <> leader").select(F.col("leader").alias("a"), F.col("row").alias("b")))
+            members = led.where("stays").select("path", "row")
+            sizes = written(counted(members), "bucket-sizes")
+            ready = ready.union(_in_blocks(members, sizes.where(F.col("size") <= block) if split < splits else sizes, block))
+            large = members.join(sizes.where(F.col("size") > block).select("path"), "path")
+        ready = written(ready, "buckets")
+        add(_dealt(ready.join(may_match(sets.select("row", "sketch"), "row", ready), "row"))
+            .select("path", "pair", "row", "sketch").mapInArrow(_compare_sketches(threshold - _MARGIN), "a long, b long"))
+        if split == splits or not crowded or not large.take(1):
             break
         members = written(large.join(may_match(sets.select("row", "shingles"), "row", large), "row")
                           .select("path", "row", "shingles").mapInArrow(_next_steps(threshold, 1.0 if split else steps), "row long, path long"), "paths")

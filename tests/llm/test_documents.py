@@ -207,3 +207,17 @@ def test_components_of_a_long_chain(spark):
     found = components(chain.union(spark.createDataFrame([(900, 901), (901, 900), (950, 950)], "a long, b long"))).collect()
     sizes = Counter(r.component for r in found)
     assert sorted(sizes.values()) == [2, 301]
+
+
+def test_similar_texts_of_one_large_group(spark):
+    r, rows = random.Random(6), []
+    base = words(900, 120).split()
+    for i in range(160):  # copies that drift apart, so that not all are similar to any one of them
+        own = list(base)
+        for at in r.sample(range(len(own)), r.choice([0, 1, 1, 2, 2, 3])):
+            own[at] = words((i, at).__repr__(), 1)
+        rows.append((i, " ".join(own), None, None))
+    rows += [(500 + i, words(950 + i, 60), None, None) for i in range(20)]
+    for limits in ({"block": 20}, {"block": 20, "splits": 0}):
+        found = similar.similarity_classes(frame(spark, rows), **limits).collect()
+        assert Counter((x.doc_id, x.class_id, x.n_links) for x in found) == similar_by_pairs(rows)
