@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shredkit.llm.tables import read, written
+from shredkit.llm.tables import free_name, read, written
 
 STEPS = 4096
 #: No document is taken more often than this.
@@ -117,10 +117,11 @@ def _renamed(frame: DataFrame, name: str) -> DataFrame:
 
 def mix(documents: DataFrame, seed: int = 11) -> DataFrame:
     """The mixed corpus: every document as often as `shares` takes it, with its own columns; row order is free."""
-    columns = documents.columns
-    copies = shares(documents, seed).select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
-    return (documents.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns))
+    own, times = free_name(documents, "id"), free_name(documents, "copies")
+    copies = (shares(documents, seed).select(F.col("doc_id").alias(own), F.col("copies").alias(times)).dropDuplicates([own])
+              .where(F.col(times) > 0))
+    return (documents.join(copies, documents["doc_id"].eqNullSafe(copies[own]))
+            .withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*documents.columns))
 
 
 def documents_mix(spark: SparkSession, folder: str) -> DataFrame:

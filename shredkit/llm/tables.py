@@ -28,6 +28,20 @@ def written(frame: DataFrame, job: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def free_name(frame: DataFrame, name: str) -> str:
+    """The name, with as many underscores before it as no column of the frame needs."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(documents: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, stored with a number for each row in a column of a free name; ids may be null or repeat."""
+    row = free_name(documents, "row")
+    return written(documents.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo the number of folds."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

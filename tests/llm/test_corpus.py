@@ -76,3 +76,32 @@ def test_pipeline(spark, small):
         docs = stage(spark, docs, small)
         assert docs.columns == columns and docs.count() > 0, name
     assert corpus_pipeline.run(spark, small).count() > 0
+
+
+def test_pipeline_stages_of_odd_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    item = words(70, 40)
+    spark.createDataFrame([(1, item), (None, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    twice, leak = words(60, 80), words(61, 30) + " " + item + " " + words(62, 30)
+    rows = odd_rows() + [(None, twice, "aa", "s1"), (None, twice, "aa", "s1"), (40, twice + " ka", "aa", "s1"), (40, leak, "aa", "s2"),
+                         (None, leak + " lo", "aa", None)] + [(100 + i, words(200 + i, 60), "aa", "s1") for i in range(30)]
+    names = ["_id", "_lang", "_copy", "row", "copies", "found", "id"]
+    docs = frame(spark, rows).withColumns({name: F.lit(name) for name in names})
+    stages, columns = dict(corpus_pipeline.STAGES), docs.columns
+
+    def kept(stage, docs):
+        found = stages[stage](spark, docs, str(tmp_path))
+        assert found.columns == columns and all(r[name] == name for r in found.select(*names).distinct().collect() for name in names)
+        return found, [r.text for r in found.select("text").collect()]
+
+    docs, texts = kept("language", docs)
+    assert {t for t in texts} == {t for _, t, _, _ in rows if t and any(c.isalpha() for c in t)}
+    docs, texts = kept("near copies", docs)
+    assert sum(t.startswith(twice) for t in texts) == sum(t.startswith(leak) for t in texts) == 1
+    assert len(texts) == len(set(texts)) and {words(200 + i, 60) for i in range(30)} <= set(texts)
+    docs, texts = kept("benchmark", docs)
+    assert not any(item in t for t in texts) and any(t.startswith(twice) for t in texts)
+    kept("mixing", docs)
+    for stage in list(stages)[:-1]:
+        assert kept(stage, docs.limit(0))[1] == []
