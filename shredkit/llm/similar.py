@@ -7,7 +7,7 @@ small ones are compared text by text.  All this is repeated, each time with othe
 reached.
 
 Splitting doesn't part near copies, which may fill a large bucket.  So all its texts are first compared with one of them,
-their leader.  Those that are as similar to it as the threshold leave the bucket: whatever is similar to one of them is
+their leader, and what is left with another.  Those that are as similar to it as the threshold leave the bucket: whatever is similar to one of them is
 still so close to the leader that it is joined to it as well.
 
 Buckets are compared by short sketches, and only tell which texts hang together loosely.  Each such group is then
@@ -39,6 +39,8 @@ RECALL = 0.999
 BLOCK = 1000
 #: How often a large bucket is split before it is cut into blocks instead, which groups of near copies need.
 SPLITS = 2
+#: How many leaders a bucket has, one after the other, before it is split.
+LEADERS = 4
 _BINS = 128
 #: A pair of blocks is a number: the first block times this, plus the second.
 _PAIR = 1 << 31
@@ -264,17 +266,22 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: in
         sizes = written(counted(members), "bucket-sizes")
         ready = _in_blocks(members, sizes.where(F.col("size") <= block), block)
         large = written(members.join(sizes.where(F.col("size") > block).select("path"), "path"), "large-buckets")
-        if crowded := bool(large.take(1)):
+        crowded = bool(large.take(1))
+        for leader in range(LEADERS if crowded else 0):
             led = _led(large, sets, threshold)
             add(led.where("joined AND row <> leader").select(F.col("leader").alias("a"), F.col("row").alias("b")))
             members = led.where("stays").select("path", "row")
             sizes = written(counted(members), "bucket-sizes")
-            ready = ready.union(_in_blocks(members, sizes.where(F.col("size") <= block) if split < splits else sizes, block))
-            large = members.join(sizes.where(F.col("size") > block).select("path"), "path")
+            last = split == splits and leader == LEADERS - 1
+            ready = ready.union(_in_blocks(members, sizes if last else sizes.where(F.col("size") <= block), block))
+            large = written(members.join(sizes.where(F.col("size") > block).select("path"), "path"), "large-buckets")
+            crowded = bool(large.take(1))
+            if not crowded:
+                break
         ready = written(ready, "buckets")
         add(_dealt(ready.join(may_match(sets.select("row", "sketch"), "row", ready), "row"))
             .select("path", "pair", "row", "sketch").mapInArrow(_compare_sketches(threshold - _MARGIN), "a long, b long"))
-        if split == splits or not crowded or not large.take(1):
+        if split == splits or not crowded:
             break
         members = written(large.join(may_match(sets.select("row", "shingles"), "row", large), "row")
                           .select("path", "row", "shingles").mapInArrow(_next_steps(threshold, 1.0 if split else steps), "row long, path long"), "paths")

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shredkit.operators.checkpoints import checkpoint_root
 
@@ -37,7 +38,13 @@ def free_name(frame: DataFrame, name: str) -> str:
 
 
 def numbered(documents: DataFrame) -> tuple[DataFrame, str]:
-    """The documents, stored with a number for each row in a column of a free name; ids may be null or repeat."""
+    """The documents and the column that numbers their rows.
+
+    That is doc_id if it holds a different whole number in each row; else the documents are stored with a new column.
+    """
+    rows, ids = documents.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids and isinstance(documents.schema["doc_id"].dataType, (T.LongType, T.IntegerType)):
+        return documents, "doc_id"
     row = free_name(documents, "row")
     return written(documents.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
