@@ -27,6 +27,10 @@ from shredkit.llm.tables import new_folder, read, written
 
 LENGTH = 2048
 SHARD_SEQUENCES = 4096
+#: Follows the tokens of each record; four bytes, so that tokens of either size stay aligned.
+RECORD_END = "\n\n\n\n"
+#: Beyond so many shards, a task writes several, one after the other.
+_MOST_TASKS = 20_000
 _ROUNDS = 6
 _SEQUENCES = "part int, number long, tokens binary, filled int, doc_ids array<long>"
 #: How a text is split before its parts are encoded; belongs to the vocabulary.
@@ -116,9 +120,11 @@ def _slot(index: Column, size: int, key: int) -> Column:
 
 
 def write_shards(packed: DataFrame, path: str, key: int = 17, shard_sequences: int = SHARD_SEQUENCES) -> None:
-    """Write packed sequences (a stored table) in training order to `path`, one folder `shard=n` per shard.
+    """Write packed sequences (a stored table) in training order below `path`.
 
-    Each record has slot (its place), index (its place in the packed corpus), tokens, filled and doc_ids.
+    `tokens/shard=n` holds one plain file of equal records: the tokens of the places from n * shard_sequences on, each
+    followed by RECORD_END.  `sequences` is a Parquet table that tells for each slot (place) its index in the packed corpus,
+    filled and doc_ids; `layout` has the sizes that a reader needs.
     """
     parts = packed.groupBy("part").count()
     total = packed.count()
@@ -129,16 +135,38 @@ def write_shards(packed: DataFrame, path: str, key: int = 17, shard_sequences: i
               .withColumn("slot", _slot(F.col("index"), total, key))
               .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int")))
     shards = max(1, -(-total // shard_sequences))
-    (placed.select("slot", "index", "tokens", "filled", "doc_ids", "shard")
-     .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
-     .write.option("compression", "zstd").partitionBy("shard").parquet(path))
-
-
-def read_shards(spark: SparkSession, path: str, start: int = 0, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """The records from place `start` on; earlier shards aren't opened."""
-    schema = "slot long, index long, tokens binary, filled int, doc_ids array<long>, shard int"
-    return (spark.read.schema(schema).parquet(path)
-            .where((F.col("shard") >= start // shard_sequences) & (F.col("slot") >= start)))
+    tasks = min(shards, _MOST_TASKS)
+    # The text writer copies bytes as they are; it is the one built-in writer of plain files.
+    (placed.select("shard", "slot", F.col("tokens").cast("string").alias("record"))
+     .repartitionById(tasks, F.floor(F.col("shard") * F.lit(tasks).cast("long") / shards).cast("int"))
+     .sortWithinPartitions("shard", "slot").select("record", "shard")
+     .write.partitionBy("shard").option("lineSep", RECORD_END).text(f"{path}/tokens"))
+    placed.select("slot", "index", "filled", "doc_ids").write.option("compression", "zstd").parquet(f"{path}/sequences")
+    (packed.limit(1).agg(F.coalesce(F.max(F.octet_length("tokens")), F.lit(0)).alias("token_bytes"))
+     .withColumn("shard_sequences", F.lit(shard_sequences)).write.parquet(f"{path}/layout"))
+
+
+def read_shards(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
+    """The records from place `start` on: slot, index, tokens, filled, doc_ids and shard; earlier shards aren't opened."""
+    layout = spark.read.parquet(f"{path}/layout").first()
+    size = layout.token_bytes + len(RECORD_END)
+    shards = spark.read.format("binaryFile").load(f"{path}/tokens")
+    if "shard" not in shards.columns:  # nothing was written
+        shards = shards.withColumn("shard", F.lit(0))
+    shards = shards.where(F.col("shard") >= start // layout.shard_sequences)
+    # A shard has a fixed number of records, so its content is of bounded size.
+    records = F.transform(F.sequence(F.lit(0), (F.col("length") / size).cast("int") - 1), lambda at: F.struct(
+        (F.col("shard").cast("long") * layout.shard_sequences + at).alias("slot"),
+        F.substring("content", at * size + 1, F.lit(layout.token_bytes)).alias("tokens")))
+    sequences = spark.read.schema("slot long, index long, filled int, doc_ids array<long>").parquet(f"{path}/sequences")
+    return (shards.select("shard", F.inline(records)).where(F.col("slot") >= start)
+            .join(sequences.where(F.col("slot") >= start), "slot")
+            .select("slot", "index", "tokens", "filled", "doc_ids", "shard"))
+
+
+def open_shard(file: str, length: int = LENGTH, kind: str = "<u2") -> np.ndarray:
+    """The sequences of one shard's file, mapped: a training process reads only those that it takes."""
+    return np.memmap(file, np.dtype([("tokens", kind, length), ("end", f"S{len(RECORD_END)}")]), "r")["tokens"]
 
 
 def materialised(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:

@@ -49,11 +49,15 @@ def test_tokens_round_trip(spark, tmp_path):
     packed = training_order.sequences(frame(spark, rows), ranks(), length=64).cache()
     path = str(tmp_path / "shards")
     training_order.write_shards(packed, path, shard_sequences=10)
-    records = training_order.read_shards(spark, path, shard_sequences=10).orderBy("slot").collect()
+    records = training_order.read_shards(spark, path).orderBy("slot").collect()
     assert [r.slot for r in records] == list(range(len(records))) and {len(r.tokens) for r in records} == {128}
     assert all(r.shard == r.slot // 10 for r in records)
-    later = training_order.read_shards(spark, path, start=25, shard_sequences=10)
-    assert later.count() == len(records) - 25
+    later = training_order.read_shards(spark, path, start=25)
+    assert sorted(r.slot for r in later.collect()) == list(range(25, len(records)))
+    for shard in range(-(-len(records) // 10)):
+        file, = (tmp_path / "shards" / "tokens" / f"shard={shard}").glob("part-*")
+        found = [row.tobytes() for row in training_order.open_shard(str(file), length=64)]
+        assert found == [bytes(r.tokens) for r in records[shard * 10:shard * 10 + 10]]
     tokenizer = training_order.encoding(ranks())
     stream = np.concatenate([np.frombuffer(r.tokens, "<u2")[:r.filled] for r in sorted(records, key=lambda r: r["index"])])
     ends = np.flatnonzero(stream == tokenizer.max_token_value + 1)

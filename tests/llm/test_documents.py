@@ -136,6 +136,70 @@ def test_licenses_across_colons_and_semicolons(spark):
     assert {r.doc_id: r.licenses for r in found} == {i: names for i, (_, names) in enumerate(notices)}
 
 
+BSD = """Copyright (c) 2020, Example Inc.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+LESSER = """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version."""
+AFFERO = """Example is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as
+published by the Free Software Foundation, either version 3 of the
+License, or (at your option) any later version."""
+BOOST = """Boost Software License - Version 1.0 - August 17th, 2003
+
+Permission is hereby granted, free of charge, to any person or organization
+obtaining a copy of the software and accompanying documentation covered by
+this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works of the
+Software, and to permit third-parties to whom the Software is furnished to
+do so, all subject to the following:
+
+The copyright notices in the Software and this entire statement"""
+ZLIB = """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented"""
+WAIVER = """To the extent possible under law, A. Writer has waived all
+copyright and related or neighboring rights to A Made-up Work."""
+MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this file,"""
+
+
+def test_licenses_in_their_own_words(spark):
+    notices = [(BSD, ["BSD-2-Clause"]), (LESSER, ["LGPL-2.1"]), (AFFERO, ["AGPL-3.0"]), (BOOST, ["BSL-1.0"]), (ZLIB, ["Zlib"]),
+               (WAIVER, ["CC0-1.0"]), (MOZILLA, ["MPL-2.0"]), ("All rights reserved.", ["all-rights-reserved"])]
+    notices += [(BSD + BSD_NAMES.format(holder), ["BSD-3-Clause"]) for holder in ("the copyright holder", "Example Inc.", "A. Writer")]
+    notices += [(" * " + text.replace("\n", "\n * "), names) for text, names in notices]
+    spdx = {"MIT OR Apache-2.0": ["Apache-2.0", "MIT"], "AGPL-3.0-only": ["AGPL-3.0"], "BSL-1.0": ["BSL-1.0"],
+            "(MIT AND Zlib) OR LGPL-2.1-or-later": ["LGPL-2.1", "MIT", "Zlib"],
+            "GPL-2.0-only WITH Classpath-exception-2.0 AND BSD-3-Clause": ["BSD-3-Clause", "GPL-2.0"]}
+    notices += [(f"/* SPDX-License-Identifier: {text} */\nint mit and isc;", names) for text, names in spdx.items()]
+    found = licenses.scan(frame(spark, [(i, text, None, None) for i, (text, _) in enumerate(notices)])).collect()
+    assert {r.doc_id: r.licenses for r in found} == {i: names for i, (_, names) in enumerate(notices)}
+
+
 def test_leaks_find_reordered_items(spark):
     item = words(77, 60).split()
     turned = " ".join(item[40:] + item[20:40] + item[:20])
