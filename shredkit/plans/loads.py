@@ -29,6 +29,7 @@ from shredkit.plans import inputs
 from shredkit.plans.presets import PRESETS, Preset, kafka_source_options
 from shredkit.sinks.archive import RawArchive
 from shredkit.sinks.batch_tables import BatchTables
+from shredkit.sinks.database_loads import DatabaseLoads
 from shredkit.sinks.files import read_table, stage_records, write_batch
 from shredkit.sinks.jdbc import append_jdbc, jdbc_options
 from shredkit.sources import landing
@@ -118,15 +119,22 @@ def table_writer(preset: Preset, table: str, folder: str, database: dict[str, st
 
 
 def live_load(spark: SparkSession, tables_dir: str, preset: Preset, servers: str, topics: list[str], checkpoint: str,
-              database: dict[str, str], positions: Positions | None = None, partitions: dict[str, int] | None = None) -> StreamingQuery:
+              database: dict[str, str], positions: Positions | None = None, partitions: dict[str, int] | None = None,
+              ledger: str | None = None) -> StreamingQuery:
     """Start a preset between a broker and a database; it runs until it is stopped and resumes from ``checkpoint``.
 
     Rejected records are kept in ``_rejects`` below that folder.  Without a checkpoint the first start is at the given
     ``positions`` of another stream, if any; ``partitions`` then tells how many each topic has.
+    With ``ledger``, the name of a table of this stream's own, a batch that is sent again after a crash adds no rows, see
+    :class:`shredkit.sinks.database_loads.DatabaseLoads`; else appends are at least once.
     """
+    targets = DatabaseLoads(spark, database, preset.sink == "bulk", preset.writers, ledger) if ledger else None
+    if targets:
+        targets.create()
     begin = starting_offsets_json(positions, partitions) if positions else None
     feed = kafka_stream(spark, kafka_source_options(preset, servers, topics, begin))
-    handle = batch_handler(Shredding.of(inputs.catalog(spark, tables_dir), preset), preset, checkpoint, database=database)
+    handle = batch_handler(Shredding.of(inputs.catalog(spark, tables_dir), preset), preset, checkpoint, database=database,
+                           targets=targets)
     return start(feed, handle, f"{checkpoint}/progress", available_now=False)
 
 
@@ -138,7 +146,7 @@ def target_tables(spark: SparkSession, catalog: dict[str, list[ColumnSpec]], nam
 
 
 def batch_handler(shredding: Shredding, preset: Preset, out: str, keep_payloads: bool = False,
-                  database: dict[str, str] | None = None, targets: BatchTables | None = None,
+                  database: dict[str, str] | None = None, targets: BatchTables | DatabaseLoads | None = None,
                   archive: RawArchive | None = None) -> Callable[[DataFrame, int], None]:
     """What a preset does with a micro-batch: check and parse it once, then write every table and the rejects.
 
