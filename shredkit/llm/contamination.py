@@ -11,7 +11,7 @@ size, each of which takes one pass over the documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,46 +23,79 @@ from shredkit.llm.tables import read
 
 SEED = 5
 _SIEVE_BITS = 22
+_BASE = 0x9E3779B97F4A7C15
 
 
-def _free_runs(taken: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Begin and end of the runs of False that are long enough for a seed."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], taken, [True]]).astype(np.int8)))
-    for a, b in edges.reshape(-1, 2):
-        if b - a >= SEED:
-            yield int(a), int(b)
+def _runs(words: np.ndarray, taken: np.ndarray) -> Callable[[int], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives begin and Karp-Rabin hash of every run of n words of which none is taken."""
+    power = np.cumprod(np.full(len(words), _BASE, np.uint64))
+    inverse = np.cumprod(np.full(len(words), pow(_BASE, -1, 1 << 64), np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power, dtype=np.uint64)])
+    before = np.concatenate([[0], np.cumsum(taken)])
+
+    def of(n: int) -> tuple[np.ndarray, np.ndarray]:
+        begin = np.flatnonzero(before[n:] == before[:-n])
+        return begin, (total[begin + n] - total[begin]) * inverse[begin]
+
+    return of
+
+
+def _longest(item, text, least: int, most: int) -> int:
+    """Words in the longest run that both have, if between `least` and `most`, else 0."""
+    def shared(n: int) -> bool:
+        return bool(np.isin(text(n)[1], item(n)[1]).any())
+
+    if most < least or not shared(least):
+        return 0
+    if shared(most):
+        return most
+    while most - least > 1:  # a shared run holds shared runs of every smaller length
+        middle = (least + most) // 2
+        least, most = (middle, most) if shared(middle) else (least, middle)
+    return least
 
 
 def covered(item: np.ndarray, text: np.ndarray) -> float:
-    """Share of the item's words (given as hashes) that greedy string tiling with the text marks."""
+    """Share of the item's words (given as hashes) that greedy string tiling with the text marks.
+
+    Of matches of equal length, those that begin first in the item, then in the text, are marked first.  Time and memory
+    grow with the length of the text, however often it repeats itself.
+    """
     if not len(item):
         return 0.0
-    own, other = grams.rolling(item, SEED), grams.rolling(text, SEED)
-    order = np.argsort(own, kind="stable")
-    first, last = np.searchsorted(own[order], other, "left"), np.searchsorted(own[order], other, "right")
-    at_text = np.repeat(np.arange(len(other)), last - first)
-    within = np.arange(len(at_text)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
-    at_item = order[np.repeat(first, last - first) + within]
-    # Seeds that continue each other lie on one diagonal, side by side: together they are a maximal match.
-    shift = at_text - at_item
-    line = np.lexsort((at_item, shift))
-    shift, at_item = shift[line], at_item[line]
-    begins = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(at_item) != 1)])) if len(line) else []
-    sizes = np.diff(np.append(begins, len(line))) + SEED - 1
-    waiting: dict[int, list[tuple[int, int]]] = {}
-    for begin, size in zip(begins, sizes):
-        waiting.setdefault(int(size), []).append((int(at_item[begin]), int(at_item[begin] + shift[begin])))
     item_taken, text_taken = np.zeros(len(item), bool), np.zeros(len(text), bool)
-    while waiting:
-        size = max(waiting)
-        for a, b in waiting.pop(size):
-            taken = item_taken[a:a + size] | text_taken[b:b + size]
-            if not taken.any():
-                item_taken[a:a + size] = text_taken[b:b + size] = True
+    size = min(len(item), len(text)) + 1
+    while True:
+        own, other = _runs(item, item_taken), _runs(text, text_taken)
+        size = _longest(own, other, SEED, size - 1)
+        if not size:
+            return float(item_taken.mean())
+        begins, hashes = own(size)
+        places, found = other(size)
+        common = np.isin(found, hashes)
+        places, found = places[common], found[common]
+        order = np.argsort(found, kind="stable")
+        places, found = places[order], found[order]
+        first, last = np.searchsorted(found, hashes, "left"), np.searchsorted(found, hashes, "right")
+        after: dict[int, int] = {}  # places of equal runs are used up from the front
+        for a, start, end in zip(begins.tolist(), first.tolist(), last.tolist()):
+            if item_taken[a] or item_taken[a + size - 1]:
                 continue
-            for start, end in _free_runs(taken):  # what is left of the match waits for its turn
-                waiting.setdefault(end - start, []).append((a + start, b + start))
-    return float(item_taken.mean())
+            at = after.get(start, start)
+            while at < end and (text_taken[places[at]] or text_taken[places[at] + size - 1]):
+                at += 1
+            after[start] = at
+            if at < end:
+                item_taken[a:a + size] = text_taken[places[at]:places[at] + size] = True
+
+
+def _around(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The words of the seeds that begin at the given places, with a word that no item has between separate passages."""
+    inside = np.zeros(len(words) + 1, np.int64)
+    np.add.at(inside, seeds, 1)
+    np.add.at(inside, seeds + SEED, -1)
+    inside = np.cumsum(inside[:-1]) > 0
+    return np.where(inside, words, np.uint64(0))[inside | np.append(inside[1:], False)]
 
 
 class _Items:
@@ -80,7 +113,7 @@ class _Items:
         self.sieve[self.seeds >> np.uint64(64 - _SIEVE_BITS)] = True
 
     def leaks(self, words: np.ndarray, seeds: np.ndarray, least: float) -> list[tuple[str, float]]:
-        """Items that the text covers, given its words and those of its seeds that pass the sieve."""
+        """Items that the text covers, given its seeds that pass the sieve and the words of those."""
         first, last = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
         items = {int(i) for a, b in set(zip(first.tolist(), last.tolist())) for i in self.item[a:b]}
         shares = ((i, covered(self.words[self.bounds[i]:self.bounds[i + 1]], words)) for i in sorted(items))
@@ -95,7 +128,8 @@ def _scan(batches: Iterator[pa.RecordBatch], items: _Items, least: float) -> Ite
         row = np.searchsorted(bounds, passed, "right") - 1
         passed, row = passed[passed + SEED <= bounds[row + 1]], row[passed + SEED <= bounds[row + 1]]
         found = [(int(r), leak) for r in np.unique(row)
-                 for leak in items.leaks(words[bounds[r]:bounds[r + 1]], seeds[passed[row == r]], least)]
+                 for at in [passed[row == r]]
+                 for leak in items.leaks(_around(words[bounds[r]:bounds[r + 1]], at - bounds[r]), seeds[at], least)]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(pa.array([r for r, _ in found], pa.int64())),
              pa.array([name for _, (name, _) in found], pa.string()), pa.array([s for _, (_, s) in found], pa.float64())],

@@ -10,9 +10,12 @@ from __future__ import annotations
 import math
 import string
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
@@ -38,6 +41,8 @@ SIGNS = dict(zip("013457|l@$", "oieastiias"))
 _STEM = range(4, 10)
 #: Texts of each label that are learned from, at most about.
 SAMPLE = 5000
+#: Stems that are less sure than the surest one by more than this factor are taken for chance.
+CHANCE = 50
 
 
 def _folds() -> dict[int, str]:
@@ -92,9 +97,13 @@ def _severity(text: str, automaton: ahocorasick.Automaton) -> float:
     line, matches, spared = folded(text), [], []
     for end, (size, weight) in automaton.iter(line):
         (spared if weight is None else matches).append((end - size + 1, end, weight))
+    spared.sort(key=itemgetter(0))
+    begins = [begin for begin, _, _ in spared]
+    reach = list(accumulate((end for _, end, _ in spared), max))  # how far the phrases up to each one go
     words: Counter[tuple[str, float]] = Counter()
     for start, end, weight in matches:
-        if not any(a <= start and end <= b for a, b, _ in spared):
+        phrases = bisect_right(begins, start)
+        if not phrases or reach[phrases - 1] < end:
             words[line[start:line.index(" ", end)], weight] += 1
     return sum(weight * math.sqrt(n) for (_, weight), n in words.items()) / math.sqrt(20 + len(text) / 6)
 
@@ -115,7 +124,8 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, limit: int = SAMPLE, entries: int = 500) -> ToxicityModel:
     """Learn from the columns doc_id, text and label (1: toxic, 0: not); other labels and null texts are ignored.
 
-    Up to about `limit` rows of each label are used, and at most `entries` stems are learned.  The curve is fitted to the
+    Up to about `limit` rows of each label are used, and at most `entries` stems are learned, the
+    surest first, down to 1/CHANCE of the surest one.  The curve is fitted to the
     shares that the labels have in all rows, each counted as often as its `weight` says if there is such a column.
     Without rows of both labels, the built-in lexicon and curve are used as they are.
     """
@@ -135,10 +145,10 @@ def train(labelled: DataFrame, limit: int = SAMPLE, entries: int = 500) -> Toxic
     found = (counts.where((F.col("stem") != "") & (F.col("toxic") >= 3) & (F.col("toxic") > 3 * expected))
              .select("stem", F.log((F.col("toxic") + 0.5) / expected).alias("weight"),
                      (F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected).alias("sureness"))
-             .where(F.col("sureness") > 6).orderBy(F.desc("sureness"), "stem").limit(20 * entries).collect())
+             .where(F.col("sureness") > 6).orderBy(F.desc("sureness"), "stem").collect())
     learned: dict[str, float] = {}
     for row in found:  # of stems that extend one another, the surest stays; far less sure ones are chance
-        if row.sureness < found[0].sureness / 50 or len(learned) == entries:
+        if row.sureness < found[0].sureness / CHANCE or len(learned) == entries:
             break
         if not any(row.stem.startswith(x) or x.startswith(row.stem) for x in learned):
             learned[row.stem] = row.weight
