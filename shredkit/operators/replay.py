@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shredkit.operators.ranking import rank_within
 
+#: A producer sends up to this many messages, or bytes, at once.
+BATCH_RECORDS = 2_000
+BATCH_BYTES = 1_000_000
 DEFAULT_TOPICS = ("parcel-load-a", "parcel-load-b", "parcel-load-c")
 
 
@@ -47,12 +56,51 @@ def draw(spark: SparkSession, corpus: DataFrame, n: int = 100_000, topics: tuple
     return picked.join(numbered, "idx").select(_guid(seed, F.col("id")).alias("key"), "value", "topic")
 
 
+def producer_batches(feed: DataFrame, max_records: int = BATCH_RECORDS, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """(key, value, topic) rows with the producer batch that each is sent in: columns task and batch.
+
+    Every task fills the batches of one topic after the other, and closes one when the next message would take it over
+    ``max_records`` messages or ``max_bytes`` bytes of keys and values.  A message that is longer than that is a batch of
+    its own.  Nothing is shuffled or gathered; nulls count as no bytes.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, number, records, size, last = TaskContext.get().partitionId(), 0, 0, 0, None
+        for rows in batches:
+            lengths = [pc.fill_null(pc.binary_length(rows.column(c)), 0).to_numpy(zero_copy_only=False) for c in ("key", "value")]
+            total = np.concatenate([[0], np.cumsum(lengths[0].astype(np.int64) + lengths[1])])
+            place, start = np.empty(len(rows), np.int64), 0
+            for run_of_topic in pc.run_end_encode(rows.column("topic")).run_ends.to_pylist() if len(rows) else []:
+                topic = rows.column("topic")[start].as_py()
+                if records and topic != last:
+                    number, records, size = number + 1, 0, 0
+                last = topic
+                while start < run_of_topic:
+                    fits = int(np.searchsorted(total, total[start] + max_bytes - size, "right")) - 1
+                    end = min(run_of_topic, start + max_records - records, fits)
+                    if end <= start and records:
+                        number, records, size = number + 1, 0, 0
+                        continue
+                    end = max(end, start + 1)
+                    place[start:end] = number
+                    records, size, start = records + end - start, size + int(total[end] - total[start]), end
+            yield rows.append_column("task", pa.array(np.full(len(rows), task))).append_column("batch", pa.array(place))
+
+    rows = feed.select("key", "value", "topic").sortWithinPartitions("topic")
+    return rows.mapInArrow(run, rows.withColumns({"task": F.lit(0).cast("long"), "batch": F.lit(0).cast("long")}).schema)
+
+
+def batch_sizes(sent: DataFrame) -> DataFrame:
+    """Messages and bytes of every producer batch."""
+    length = F.coalesce(F.octet_length("key"), F.lit(0)) + F.coalesce(F.octet_length("value"), F.lit(0))
+    return sent.groupBy("topic", "task", "batch").agg(F.count(F.lit(1)).alias("messages"), F.sum(length).alias("bytes"))
+
+
 def publish_options(servers: str) -> dict[str, str]:
     """Producer settings: gzip, batches of up to 1,000,000 bytes, 50 ms linger."""
     return {
         "kafka.bootstrap.servers": servers,
         "kafka.compression.type": "gzip",
-        "kafka.batch.size": "1000000",
+        "kafka.batch.size": str(BATCH_BYTES),
         "kafka.linger.ms": "50",
     }
 

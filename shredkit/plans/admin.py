@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from shredkit.functions.sql import register_extractors
 from shredkit.operators import conform, replay
 from shredkit.plans import inputs, loads
+from shredkit.sinks.files import read_table, write_batch
 from shredkit.sources import landing
 from shredkit.sources.catalog import read_catalog
 from shredkit.streaming.driver import run_folder
+from shredkit.streaming.throughput import measured_write
 
 
 def create_target_tables(spark: SparkSession, tables_dir: str, namespace: str = "shredkit_targets") -> DataFrame:
@@ -30,10 +32,25 @@ def landing_folder_ingest(spark, tables_dir):
     return landing.ingest(inputs.landing_files(spark, tables_dir))
 
 
-def replay_load_generator(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 7) -> DataFrame:
-    """A load-test feed of ``n`` messages drawn from the landing folder's well-formed XML files."""
+def _sent(spark: SparkSession, tables_dir: str, n: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Draw a feed and send it to a folder in producer batches; returns what was sent, and messages, seconds and rate."""
     corpus = landing.ingest(inputs.landing_files(spark, tables_dir)).where("well_formed").select("value")
-    return replay.draw(spark, corpus, n=n, seed=seed)
+    run = run_folder(spark, "replay")
+    feed = replay.producer_batches(replay.draw(spark, corpus, n=n, seed=seed))
+    report = measured_write(feed, lambda rows: write_batch(rows, f"{run}/sent", 0))
+    write_batch(report, f"{run}/rounds", 0)
+    return read_table(spark, f"{run}/sent"), read_table(spark, f"{run}/rounds").drop("batch_id")
+
+
+def replay_load_generator(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 7) -> DataFrame:
+    """A load-test feed of ``n`` messages drawn from the landing folder's well-formed XML files, as it was sent."""
+    return _sent(spark, tables_dir, n, seed)[0].select("key", "value", "topic")
+
+
+def replay_producer_batches(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 7) -> DataFrame:
+    """The producer batches in which such a feed was sent: their messages and bytes, and the rate of the whole round."""
+    sent, rounds = _sent(spark, tables_dir, n, seed)
+    return replay.batch_sizes(sent).join(F.broadcast(rounds.select("rate")))
 
 
 def sql_extractors(spark, tables_dir):

@@ -39,6 +39,7 @@ from shredkit.sources.catalog import ColumnSpec
 from shredkit.streaming import stateful
 from shredkit.streaming.driver import run_folder, run_to_end, start
 from shredkit.streaming.fanout import TableWriter, fan_out
+from shredkit.streaming.throughput import measured_write
 
 
 #: The raw archive's name among the written tables.
@@ -394,20 +395,16 @@ def batch_metrics(spark, tables_dir):
     run = run_folder(spark, "metrics")
     feed = staged_feed(spark, tables_dir, run, 5_000)
     specs = catalog["COMPACT_EVENT"]
+    parse = CompactParse([s.xml_path for s in specs if s.value_kind == "path"])
+    columns = compact_columns(specs, shared=parse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        began = time.perf_counter()
-        rows = batch.count()
-        if rows == 0:
-            return
-        write_batch(usable(prepare(inputs.spread_for_parse(batch))).select(*compact_columns(specs)),
-                    f"{run}/tables/CANONICAL_TRACK_EVENT", batch_id)
-        seconds = max(time.perf_counter() - began, 1e-6)
-        metrics = spark.createDataFrame([(rows, seconds, rows / seconds)], "rows bigint, seconds double, rate double")
-        write_batch(metrics, f"{run}/metrics", batch_id)
+        write_batch(measured_write(batch, lambda rows: write_batch(
+            parse.attach(usable(prepare(inputs.spread_for_parse(rows)))).select(*columns),
+            f"{run}/tables/CANONICAL_TRACK_EVENT", batch_id)), f"{run}/metrics", batch_id)
 
     run_to_end(start(feed, handle, f"{run}/checkpoint"))
-    return read_table(spark, f"{run}/metrics").select(
+    return read_table(spark, f"{run}/metrics").where("rows > 0").select(
         F.col("batch_id").cast("bigint"), "rows", "seconds", "rate")
 
 
