@@ -2,13 +2,13 @@
 
 Texts are sets of runs of five words, and are linked if the Jaccard similarity of their sets is 0.8 or more.  Each text
 samples a few of its shingles and goes to the bucket of each; the chance is such that two texts at the threshold are
-expected to meet in one.  A bucket that is still large is split again in the same way, along a path of shared shingles;
-small ones are compared text by text.  All this is repeated, each time with other samples, until the target recall is
+expected to meet in one.  A bucket that is still large is split again, along paths of several more shared shingles; small
+ones are compared text by text.  All this is repeated, each time with other samples, until the target recall is
 reached.
 
 Splitting doesn't part near copies, which may fill a large bucket.  So all its texts are first compared with one of them,
-their leader, and what is left with another.  Those that are as similar to it as the threshold leave the bucket: whatever is similar to one of them is
-still so close to the leader that it is joined to it as well.
+their leader, and what is left with another.  Those that are as similar to it as the threshold leave the bucket: whatever
+is similar to one of them is still so close to the leader that it is joined to it as well.
 
 Buckets are compared by short sketches, and only tell which texts hang together loosely.  Each such group is then
 compared by the full sets, which settles its links and classes exactly.  Large buckets and groups are cut into blocks
@@ -40,7 +40,11 @@ BLOCK = 1000
 #: How often a large bucket is split before it is cut into blocks instead, which groups of near copies need.
 SPLITS = 2
 #: How many leaders a bucket has, one after the other, before it is split.
-LEADERS = 4
+LEADERS = 2
+#: A split makes a path longer by this many shared shingles at once.  Texts that only have a passage in common hardly ever
+#: share them all, while two at the threshold do so on at least one of the branches with a chance of over 95%.
+STEPS = 4
+BRANCHES = 6
 _BINS = 128
 #: A pair of blocks is a number: the first block times this, plus the second.
 _PAIR = 1 << 31
@@ -49,14 +53,18 @@ _MARGIN = 0.15
 _SETS = "row long, doc_id long, digest binary, paths array<long>, sketch binary, shingles binary"
 
 
-def _choose(shingles: np.ndarray, path: np.ndarray, threshold: float, steps: float = 1.0) -> np.ndarray:
-    """Along each given path, the next steps: hashes of the shingles that the set samples there.
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
-    Two sets at the threshold are expected to have at least `steps` of them in common.
+
+def _choose(shingles: np.ndarray, starts: np.ndarray, threshold: float) -> np.ndarray:
+    """The first steps from each start: hashes of the shingles that the set samples there.
+
+    Two sets at the threshold are expected to have at least one of them in common.
     """
-    mixed = (shingles[None, :] ^ path[:, None]) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    chance = min(1.0, steps / (threshold * len(shingles)))
+    mixed = _mixed(shingles[None, :] ^ starts[:, None])
+    chance = min(1.0, 1 / (threshold * len(shingles)))
     return mixed[(mixed >> np.uint64(11)) < np.uint64(chance * (1 << 53))]
 
 
@@ -224,34 +232,29 @@ def _dealt(members: DataFrame) -> DataFrame:
     return members.repartition("path", "pair").sortWithinPartitions("path", "pair")
 
 
-def _split_steps(runs: int, recall: float, splits: int) -> float:
-    """How many steps two texts must be expected to share where a large bucket is first split, to reach the recall.
-
-    A pair may meet in large buckets only, and each split can part it.  Later splits sample one shared step.
-    """
-    stays = 1.0
-    for _ in range(splits - 1):
-        stays = 1 - math.exp(-stays)
-    return max(1.0, -math.log(1 + math.log(1 - recall) / runs) / stays)
-
-
-def _next_steps(threshold: float, steps: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = [_choose(np.frombuffer(shingles, np.uint32).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15),
-                             np.array([path], np.int64).view(np.uint64), threshold, steps).view(np.int64)
-                     for path, shingles in zip(batch.column("path").to_pylist(), batch.column("shingles").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("row").to_numpy(), [len(p) for p in paths])),
-                 pa.array(np.concatenate([*paths, np.empty(0, np.int64)]))], ["row", "path"])
-
-    return run
-
-
-def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: int, splits: int, steps: float) -> DataFrame:
+def _next_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The BRANCHES paths on which each text of a large bucket goes on, each longer by STEPS shingles that it sampled."""
+    for batch in batches:
+        path = batch.column("path").to_numpy().view(np.uint64)
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, _BINS)
+        # An empty range takes the shingle of the next one that isn't.
+        place = np.where(sketch > 0, np.arange(_BINS), 2 * _BINS)
+        place = np.minimum.accumulate(np.hstack([place, place + _BINS])[:, ::-1], axis=1)[:, ::-1][:, :_BINS] % _BINS
+        text, found = np.arange(len(batch)), []
+        for branch in range(BRANCHES):
+            onward = _mixed(path + np.uint64(branch))
+            for step in range(STEPS):
+                at = place[text, (_mixed(path + np.uint64(branch * STEPS + step + BRANCHES)) >> np.uint64(57)).astype(np.int64)]
+                onward = _mixed(onward ^ (sketch[text, at].astype(np.uint64) << np.uint64(8) | at.astype(np.uint64)))
+            found.append(onward.view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(np.tile(batch.column("row").to_numpy(), BRANCHES)),
+                                          pa.array(np.concatenate(found))], ["row", "path"])
+
+
+def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: int, splits: int) -> DataFrame:
     """Links (a, b) that join all texts which some bucket shows to be about as similar as the threshold.
 
-    `members`: row and path of all texts' first steps; `steps`: shared steps to expect at the first split.
+    `members`: row and path of all texts' first steps.
     """
     found = None
 
@@ -283,8 +286,8 @@ def _candidates(members: DataFrame, sets: DataFrame, threshold: float, block: in
             .select("path", "pair", "row", "sketch").mapInArrow(_compare_sketches(threshold - _MARGIN), "a long, b long"))
         if split == splits or not crowded:
             break
-        members = written(large.join(may_match(sets.select("row", "shingles"), "row", large), "row")
-                          .select("path", "row", "shingles").mapInArrow(_next_steps(threshold, 1.0 if split else steps), "row long, path long"), "paths")
+        members = written(large.join(may_match(sets.select("row", "sketch"), "row", large), "row")
+                          .select("path", "row", "sketch").mapInArrow(_next_steps, "row long, path long"), "paths")
     return found
 
 
@@ -306,7 +309,7 @@ def similarity_classes(documents: DataFrame, threshold: float = THRESHOLD, recal
     copies = written(filled.groupBy("digest").agg(F.min("row").alias("text"), F.count(F.lit(1)).alias("n_copies")), "texts")
     first_steps = written(filled.select("row", "paths").join(copies.select(F.col("text").alias("row")), "row", "left_semi")
                           .select("row", F.explode("paths").alias("path")), "first-steps")
-    groups = components(_candidates(first_steps, sets, threshold, block, splits, _split_steps(runs, recall, splits)))
+    groups = components(_candidates(first_steps, sets, threshold, block, splits))
     groups = groups.select(F.col("component").alias("path"), F.col("node").alias("row"))
     members = written(_in_blocks(groups, groups.groupBy("path").agg(F.count(F.lit(1)).alias("size")), block), "groups")
     compared = written(_dealt(members.join(may_match(sets.select("row", "shingles"), "row", members), "row"))
