@@ -1,10 +1,14 @@
-"""Many paths read from a document in one pass."""
+"""Many paths read from a document in one pass, and streams that keep their rows off the driver."""
+
+import os
 
 from broker_rows import records_frame
+from pyspark.sql import functions as F
 
 from shredkit.functions.paths import path_reader
 from shredkit.operators.literal import SharedParse
 from shredkit.operators.messages import prepare
+from shredkit.plans import inputs, loads
 
 # Made up for the test: mixed content, a comment, CDATA, prefixes and a repeated attribute.
 DOCUMENT = (b'\xef\xbb\xbf<n:packageNotification xmlns:n="u"><a k="1">x&amp;<![CDATA[<y>]]><b>in</b> z<!-- - -->w</a>'
@@ -23,3 +27,13 @@ def test_shared_parse_evaluates_no_path_on_its_own(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "xpath" not in plan and "from_xml" not in plan
     assert [r[0] for r in rows.collect()] == ["x&<y>, z,w, ", "", ""]
+
+
+def test_preview_rows_are_not_kept_by_the_driver(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    table = loads.preview_stream(spark, folder, "preview_of_odd")
+    assert "InMemoryRelation" in table._jdf.queryExecution().withCachedData().toString()
+    assert "MemoryPlan" not in table._jdf.queryExecution().analyzed().toString()
+    want = inputs.records(spark, folder).select(F.col("value").cast("string").alias("value"), F.xxhash64("value").alias("PK"))
+    got = spark.table("preview_of_odd")
+    assert got.columns == ["value", "PK"] and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
