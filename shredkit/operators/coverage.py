@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import sys
 import xml.parsers.expat
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
-from shredkit.operators.messages import RECORD_KEY, usable
+from shredkit.operators.messages import RECORD_KEY, once, usable
 
-# Python workers need not have this package installed; ship this module's functions with the UDF.
+# Python workers need not have this package installed; ship this module's functions with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -43,13 +42,21 @@ def document_paths(doc: str) -> list[tuple[str, int, int]]:
     return [(path, n, most) for path, (n, most) in found.items()]
 
 
-_PATHS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("occurrences", T.LongType()),
-                                   T.StructField("siblings", T.LongType())]))
+def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of documents, the ones that hold each path, how often it occurs in them, and the most under one parent.
 
-
-@pandas_udf(_PATHS)
-def _document_paths_udf(docs: pd.Series) -> pd.Series:
-    return docs.map(document_paths)
+    Only these sums leave the task: the paths of all documents take several times the room of the documents.
+    """
+    for batch in batches:
+        sums: dict[str, list[int]] = {}
+        for document in batch.column("value"):
+            for path, n, most in document_paths(document.as_py().removeprefix(b"\xef\xbb\xbf").decode("utf-8")):
+                own = sums.setdefault(path, [0, 0, 0])
+                own[0] += 1
+                own[1] += n
+                own[2] = max(own[2], most)
+        columns = [pa.array(sums, pa.string()), *(pa.array([own[i] for own in sums.values()], pa.int64()) for i in range(3))]
+        yield pa.RecordBatch.from_arrays(columns, ["path", "records", "occurrences", "siblings"])
 
 
 def path_coverage(prepared: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -58,11 +65,10 @@ def path_coverage(prepared: DataFrame, catalog: DataFrame) -> DataFrame:
     Declared paths that never occur, such as misspelt ones, have zero records;
     paths that no column reads have zero ``mapped_columns``.
     """
-    profiles = (usable(prepared).select(*RECORD_KEY, _document_paths_udf("doc").alias("paths"))
-                .dropDuplicates(RECORD_KEY))
-    used = (profiles.select(F.explode("paths").alias("p")).groupBy("p.path")
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("p.occurrences").alias("occurrences"),
-                 F.max("p.siblings").alias("max_siblings")))
+    sums = once(usable(prepared).select(*RECORD_KEY, "value")).select("value").mapInArrow(
+        count_paths, "path string, records long, occurrences long, siblings long")
+    used = sums.groupBy("path").agg(F.sum("records").alias("records"), F.sum("occurrences").alias("occurrences"),
+                                    F.max("siblings").alias("max_siblings"))
     declared = (catalog.dropDuplicates(["target_table", "ordinal"]).where(F.col("xml_path").isNotNull())
                 .groupBy(F.col("xml_path").alias("path")).agg(F.count(F.lit(1)).alias("mapped_columns")))
     zero = F.lit(0).cast("bigint")
