@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shredkit.functions.paths import path_reader
 from shredkit.operators.literal import SharedParse
-from shredkit.operators.messages import prepare
+from shredkit.operators.messages import prepare, usable_or_blank
 from shredkit.plans import inputs, loads
 
 # Made up for the test: mixed content, a comment, CDATA, prefixes and a repeated attribute.
@@ -29,6 +29,18 @@ def test_shared_parse_evaluates_no_path_on_its_own(spark):
     assert [r[0] for r in rows.collect()] == ["x&<y>, z,w, ", "", ""]
 
 
+def test_payloads_are_checked_and_read_in_one_step(spark):
+    payloads = [DOCUMENT, None, " ", b"<open>", b"<a/>", b"\xff", "<!DOCTYPE packageNotification><packageNotification/>"]
+    records, parse = records_frame(spark, payloads), SharedParse(PATHS)
+    columns = ["offset", "reason", "PK", F.array(*[parse.path(p) for p in PATHS]).alias("found")]
+    once = usable_or_blank(parse.attach(records)).select(*columns)
+    assert once._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    twice = usable_or_blank(parse.attach(prepare(records))).select(*columns)
+    assert once.sort("offset").collect() == twice.sort("offset").collect()
+    reasons = [r.reason for r in parse.attach(records).sort("offset").collect()]
+    assert reasons == [None, "null", "empty", "malformed", "root", "encoding", "doctype"]
+
+
 def test_preview_rows_are_not_kept_by_the_driver(spark, data_root):
     folder = os.path.join(data_root, "odd")
     table = loads.preview_stream(spark, folder, "preview_of_odd")
