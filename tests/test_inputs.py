@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shredkit.plans.inputs import spread_for_parse
+from shredkit.plans.loads import staged_feed
 from shredkit.sinks.files import stage_records
 from shredkit.sources.broker import read_records
+from shredkit.streaming.driver import run_to_end, start
 
 
 def feed(spark, rows: int, value):
@@ -42,3 +44,17 @@ def test_staged_file_can_be_read_by_several_tasks(spark, tmp_path):
     assert len(records.inputFiles()) == 1
     held = records.groupBy(F.spark_partition_id()).count().collect()
     assert len(held) > 1 and max(r["count"] for r in held) < 1_500
+
+
+def test_staged_batches_are_full_and_even(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    feed(spark, 1_000 * cores, F.col("id").cast("string")).repartition(2 * cores).write.parquet(str(tmp_path / "tracking_messages.parquet"))
+    batches = []
+
+    def handle(batch, _batch_id):
+        batches.append([r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()])
+
+    run_to_end(start(staged_feed(spark, str(tmp_path), str(tmp_path / "run"), 600 * cores), handle, str(tmp_path / "progress")))
+    assert sum(map(sum, batches)) == 1_000 * cores
+    assert len(batches) == 2 and max(map(sum, batches)) <= 600 * cores
+    assert max(map(max, batches)) <= 600
