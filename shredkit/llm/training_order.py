@@ -154,12 +154,14 @@ def read_shards(spark: SparkSession, path: str, start: int = 0) -> DataFrame:
     if "shard" not in shards.columns:  # nothing was written
         shards = shards.withColumn("shard", F.lit(0))
     shards = shards.where(F.col("shard") >= start // layout.shard_sequences)
-    # A shard has a fixed number of records, so its content is of bounded size.
-    records = F.transform(F.sequence(F.lit(0), (F.col("length") / size).cast("int") - 1), lambda at: F.struct(
-        (F.col("shard").cast("long") * layout.shard_sequences + at).alias("slot"),
-        F.substring("content", at * size + 1, F.lit(layout.token_bytes)).alias("tokens")))
+    # A shard has a fixed number of records, so its content is of bounded size.  Records are cut out after exploding their
+    # places: a lambda over the places would copy the whole content for each of them.
+    places = F.sequence(F.lit(0), (F.col("length") / size).cast("int") - 1)
+    records = shards.select("shard", "content", F.explode(places).alias("at")).select(
+        "shard", (F.col("shard").cast("long") * layout.shard_sequences + F.col("at")).alias("slot"),
+        F.substring("content", F.col("at") * size + 1, F.lit(layout.token_bytes)).alias("tokens"))
     sequences = spark.read.schema("slot long, index long, filled int, doc_ids array<long>").parquet(f"{path}/sequences")
-    return (shards.select("shard", F.inline(records)).where(F.col("slot") >= start)
+    return (records.where(F.col("slot") >= start)
             .join(sequences.where(F.col("slot") >= start), "slot")
             .select("slot", "index", "tokens", "filled", "doc_ids", "shard"))
 

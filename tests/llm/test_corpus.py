@@ -1,6 +1,7 @@
 """Mixing, training order and the pipeline."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -65,6 +66,18 @@ def test_tokens_round_trip(spark, tmp_path):
     assert sorted(texts) == sorted(t for _, t, _, _ in rows if t)
 
 
+def test_reading_a_shard_takes_time_in_proportion_to_its_size(spark, tmp_path):
+    packed = spark.range(0, 40_000, 1, 4).select(
+        F.lit(0).alias("part"), F.col("id").alias("number"), F.unhex(F.repeat(F.sha2(F.col("id").cast("string"), 256), 16)).alias("tokens"),
+        F.lit(256).alias("filled"), F.array("id").alias("doc_ids")).cache()
+    path = str(tmp_path / "shards")
+    training_order.write_shards(packed, path, shard_sequences=40_000)
+    began = time.monotonic()
+    same = training_order.read_shards(spark, path).join(packed.select(F.col("number").alias("index"), "tokens"), ["index", "tokens"])
+    assert same.count() == 40_000
+    assert time.monotonic() - began < 20
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_empty_corpus_has_no_tokens(spark):
     assert training_order.materialised(frame(spark, [])).count() == 0
