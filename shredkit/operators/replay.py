@@ -23,7 +23,7 @@ def indexed_corpus(texts: DataFrame) -> DataFrame:
     """Distinct corpus texts numbered 1..m in a fixed order, without a single-task window."""
     distinct = texts.select("value").where(F.col("value").isNotNull()).distinct()
     keyed = distinct.select(F.lit(0).alias("_all"), F.xxhash64("value").alias("_h"), "value")
-    return rank_within(keyed, ["_all"], [F.col("_h"), F.col("value")], name="idx").select("idx", "value")
+    return rank_within(keyed, ["_all"], [F.col("_h"), F.col("value")], name="idx", dealt_by=1).select("idx", "value")
 
 
 def _guid(seed: int, row_id) -> F.Column:

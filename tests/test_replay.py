@@ -44,3 +44,13 @@ def test_batch_metrics_count_every_record(spark, small):
     found = loads.batch_metrics(spark, small).collect()
     assert sum(r.rows for r in found) == spark.read.parquet(f"{small}/tracking_messages.parquet").count()
     assert all(0 < r.rows <= 5_000 and r.seconds > 0 and abs(r.rate * r.seconds - r.rows) < 1e-6 * r.rows for r in found)
+
+
+def test_texts_stay_out_of_range_samples(spark, monkeypatch):
+    frame, dealt = type(spark.range(1)), []
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, n, *by: dealt.append(df.select(*by).columns) or deal(df, n, *by))
+    texts = spark.range(500).select(F.concat(F.lit("<a>"), F.col("id") % 300, F.lit("</a>")).alias("value"))
+    found = [r.value for r in replay.indexed_corpus(texts).orderBy("idx").collect()]
+    assert dealt == [["_all", "_h"]]
+    assert found == [r.value for r in texts.distinct().orderBy(F.xxhash64("value")).collect()]
