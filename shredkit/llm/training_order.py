@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shredkit.llm.tables import new_folder, read, written
+from shredkit.llm.tables import new_folder, read, shuffles_dropped, written
 
 LENGTH = 2048
 SHARD_SEQUENCES = 4096
@@ -181,7 +181,9 @@ def materialised(documents: DataFrame, ranks_file: str | None = None) -> DataFra
     with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     path = new_folder(spark, "training-order")
-    write_shards(written(sequences(documents, ranks), "sequences"), path)
+    packed = written(sequences(documents, ranks), "sequences")
+    with shuffles_dropped(spark):
+        write_shards(packed, path)
     return read_shards(spark, path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rows import frame, odd_rows, words
 
 from shredkit.llm import mixing, training_order
+from shredkit.llm.tables import written
 
 
 def test_targets_share_the_excess(spark):
@@ -66,6 +67,21 @@ def test_tokens_round_trip(spark, tmp_path):
     assert sorted(texts) == sorted(t for _, t, _, _ in rows if t)
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = blocks.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffles()
+    stored = written(spark.range(1000).repartition(4, "id"), "numbers")
+    until = time.monotonic() + 10
+    while (left := shuffles() - before) and time.monotonic() < until:  # files are deleted in the background
+        time.sleep(0.1)
+    assert not left and stored.count() == 1000
+
+
 def test_reading_a_shard_takes_time_in_proportion_to_its_size(spark, tmp_path):
     packed = spark.range(0, 40_000, 1, 4).select(
         F.lit(0).alias("part"), F.col("id").alias("number"), F.unhex(F.repeat(F.sha2(F.col("id").cast("string"), 256), 16)).alias("tokens"),
